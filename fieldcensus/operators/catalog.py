@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldcensus.functions.types import check_types_mode, listed, type_label
+from fieldcensus.functions.types import check_types_mode, is_atomic, listed, type_label
 from fieldcensus.operators.flatten import field_records, top_level_fields
 from fieldcensus.operators.order import ORDER_COL
 from fieldcensus.operators.records import RECORD, RecordList, qcol, value_text
@@ -70,6 +70,47 @@ def schema_catalog(spark: SparkSession, schema: T.StructType, types: str = "core
 # ---------------------------------------------------------------------------
 
 
+# A bounded window holds few rows, so the cost of sampling a wide table is the
+# code Spark generates for one aggregate per column. Past this many flat columns
+# a bounded window is unpivoted to (column, value) rows and grouped by column
+# instead, which keeps the generated code small. Unbounded scans keep one
+# aggregate per column: a single pass with no sort, whatever the row count.
+UNPIVOT_MIN_COLUMNS = 48
+UNPIVOT_MAX_ROWS = 100_000
+
+
+def _use_unpivot(flat_count: int, records_to_scan: int | None) -> bool:
+    return (
+        flat_count >= UNPIVOT_MIN_COLUMNS
+        and records_to_scan is not None
+        and records_to_scan <= UNPIVOT_MAX_ROWS
+    )
+
+
+def flat_witness_records(window: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """Witness records of flat (atomic) top-level columns via unpivot and group-by-column."""
+    spark = window.sparkSession
+    pairs = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), value_text(qcol(f.name), f.dataType).alias("v"))
+            for i, f in enumerate(fields)
+        ]
+    )
+    values = window.select(F.col(ORDER_COL), F.inline(pairs)).where(F.col("v").isNotNull())
+    firsts = values.groupBy("i").agg(F.min_by("v", ORDER_COL).alias("v"))
+    names = spark.createDataFrame(
+        [(i, f".{f.name}", type_label(f.dataType)) for i, f in enumerate(fields)],
+        "i int, name string, DATA_TYPE string",
+    )
+    # One row per column of the schema on both sides.
+    return F.broadcast(names).join(firsts, "i", "left").select(
+        "name",
+        F.lit("").alias("parent"),
+        F.coalesce(F.col("v"), F.lit("")).alias("SAMPLE_DATA"),
+        "DATA_TYPE",
+    )
+
+
 def witness_records(
     df: DataFrame,
     records_to_scan: int | None = 100,
@@ -80,6 +121,17 @@ def witness_records(
     check_types_mode(types)
     fields = top_level_fields(df.schema, types)
     window = scan_window(df, records_to_scan, order_by)
+    flat = [f for f in fields if is_atomic(f.dataType)]
+    if _use_unpivot(len(flat), records_to_scan):
+        nested = [f for f in fields if not is_atomic(f.dataType)]
+        parts = [flat_witness_records(window, flat)]
+        if nested:
+            parts.append(_wide_witness_records(window, nested, types))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _wide_witness_records(window, fields, types)
+
+
+def _wide_witness_records(window: DataFrame, fields: Sequence[T.StructField], types: str) -> DataFrame:
     row = witness_row(window.select(*[qcol(f.name) for f in fields], ORDER_COL), fields)
     recs = RecordList()
     for i, f in enumerate(fields):

@@ -362,24 +362,32 @@ def _lake_names(spark: SparkSession, lake: str, with_types: bool = False) -> Dat
 
 
 def _per_job(spark: SparkSession, lake: str, names: DataFrame, build) -> DataFrame:
+    """Evaluate ``build(rules)`` for every job in one projection over ``names``.
+
+    The names are read once; each row fans out to one row per job.
+    """
     rules = rules_by_job(jobs_table(spark, lake))
-    out = None
-    for job_name in sorted(rules):
-        part = names.select(F.lit(job_name).alias("job_name"), "*", build(rules[job_name]))
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_job = F.array(
+        *[
+            F.struct(F.lit(job_name).alias("job_name"), build(rules[job_name]))
+            for job_name in sorted(rules)
+        ]
+    )
+    return names.select("*", F.inline(per_job))
 
 
 def keyword_pair_matches(spark: SparkSession, lake: str) -> DataFrame:
     """For every job and lake field path: does the path hold a prefix and a suffix keyword?"""
     names = _lake_names(spark, lake)
-    return _per_job(spark, lake, names, lambda r: keyword_pair_match("name", r).alias("matched"))
+    matches = _per_job(spark, lake, names, lambda r: keyword_pair_match("name", r).alias("matched"))
+    return matches.select("job_name", "name", "matched")
 
 
 def parent_keyword_matches(spark: SparkSession, lake: str) -> DataFrame:
     """For every job and lake field path: a parent keyword before the last segment and a suffix in it?"""
     names = _lake_names(spark, lake)
-    return _per_job(spark, lake, names, lambda r: parent_keyword_match("name", r).alias("matched"))
+    matches = _per_job(spark, lake, names, lambda r: parent_keyword_match("name", r).alias("matched"))
+    return matches.select("job_name", "name", "matched")
 
 
 def personal_data_flags(spark: SparkSession, lake: str) -> DataFrame:
