@@ -15,10 +15,12 @@ The work folder defaults to a fresh folder under the session's
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -152,6 +154,7 @@ def run_inventory_job(
     types: str = "core",
     strict: bool = True,
     on_source_done: Callable[[int, SourceEntry], None] | None = None,
+    concurrent_sources: int = 4,
 ) -> JobRun:
     """Inventory every entry of a job and, given ``report_root``, write its report.
 
@@ -159,22 +162,40 @@ def run_inventory_job(
     the whole job before any data is read; otherwise such entries are only
     recorded as 'bad_format'. Missing or unreadable sources contribute no rows
     and are recorded with a reason. Pass the ``work_dir`` of a stopped run to
-    resume it. ``on_source_done`` is called after each slot is recorded.
+    resume it. Up to ``concurrent_sources`` sources run at once, each as its own
+    Spark jobs, so a long manifest of small sources keeps the cluster busy.
+    ``on_source_done`` is called after each slot is recorded; an exception from
+    it stops the run once the sources already started are recorded.
     """
     if strict:
         validate_entries(entries)
     work_dir = work_dir or new_work_dir(spark, job.job_name)
     done = _finished_slots(spark, work_dir)
-    for slot, entry in enumerate(entries):
-        if slot in done:
-            continue
+    pending = [(slot, entry) for slot, entry in enumerate(entries) if slot not in done]
+
+    def run(slot: int, entry: SourceEntry) -> None:
         status, fields, message = _run_slot(spark, job, entry, slot, base_dir, work_dir, types)
         row = (slot, entry.source_id, entry.modelled_path, status, fields, message)
         spark.createDataFrame([row], STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             _slot_path(work_dir, "status", slot)
         )
-        if on_source_done is not None:
-            on_source_done(slot, entry)
+
+    if pending:
+        todo = iter(pending)
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrent_sources, len(pending)))) as pool:
+            running = {}
+            for slot, entry in itertools.islice(todo, concurrent_sources):
+                running[pool.submit(run, slot, entry)] = (slot, entry)
+            while running:
+                finished, _ = wait(running, return_when=FIRST_COMPLETED)
+                for fut in finished:
+                    slot, entry = running.pop(fut)
+                    fut.result()
+                    if on_source_done is not None:
+                        on_source_done(slot, entry)
+                    nxt = next(todo, None)
+                    if nxt is not None:
+                        running[pool.submit(run, *nxt)] = nxt
     return collect_run(spark, work_dir, job, report_root, len(entries))
 
 

@@ -425,6 +425,7 @@ def run_lake_job(
     report_root: str | None = None,
     work_dir: str | None = None,
     on_source_done=None,
+    concurrent_sources: int = 4,
 ) -> JobRun:
     """Run one configured job over the lake; reports go under ``report_root``."""
     job = load_job(jobs_table(spark, lake), job_name)
@@ -438,6 +439,7 @@ def run_lake_job(
         work_dir=work_dir,
         strict=strict,
         on_source_done=on_source_done,
+        concurrent_sources=concurrent_sources,
     )
 
 

@@ -78,7 +78,7 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, lake, scratch):
     reports = os.path.join(scratch, "reports")
     with pytest.raises(Stop):
         lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=reports, work_dir=work,
-                               on_source_done=stop_after_first)
+                               on_source_done=stop_after_first, concurrent_sources=1)
     done_before = sorted(os.listdir(os.path.join(work, "status")))
     assert done_before == ["s00000"]
     resumed = lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=reports, work_dir=work)
