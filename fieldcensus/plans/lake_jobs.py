@@ -41,7 +41,7 @@ from fieldcensus.plans.job import (
     tags_of,
 )
 from fieldcensus.plans.maintenance import union_inventories
-from fieldcensus.plans.summaries import personal_field_counts, personal_field_report
+from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
 from fieldcensus.sources.manifest import (
     load_job,
     load_sources,
@@ -342,6 +342,12 @@ def sparse_leaf_samples(spark: SparkSession, lake: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def booking_sampling_gaps(spark: SparkSession, lake: str) -> DataFrame:
+    """Fields and map keys of booking_messages that a 100-row dictionary misses or leaves blank."""
+    df = read_table(spark, lake, "booking_messages")
+    return sampling_gaps(witness_records(df, 100), table_records(df, "core"))
+
+
 # ---------------------------------------------------------------------------
 # Rules
 # ---------------------------------------------------------------------------

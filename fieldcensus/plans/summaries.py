@@ -32,3 +32,28 @@ def personal_field_counts(report: DataFrame) -> DataFrame:
         )
         .withColumn("all_fields", F.col("y_fields") + F.col("n_fields") + F.col("unclassified"))
     )
+
+
+def sampling_gaps(bounded: DataFrame, whole: DataFrame) -> DataFrame:
+    """What a bounded dictionary misses compared with a whole-table one.
+
+    Both inputs are record frames (name, parent, SAMPLE_DATA, DATA_TYPE) of the
+    same source: ``bounded`` from a scan window, ``whole`` from table scope.
+    One row per field that the window does not list ('missing') or lists with a
+    blank sample although the table has a value ('blank'), with both samples.
+    Containers are not compared. The two sides are matched on (name, DATA_TYPE)
+    with a shuffle join sized by the number of fields, not rows.
+    """
+    core = F.col("DATA_TYPE").isin("StringType", "IntegerType", "LongType")
+    b = bounded.where(core).select(
+        "name", "DATA_TYPE", F.col("SAMPLE_DATA").alias("window_sample")
+    )
+    w = whole.where(core).select("name", "DATA_TYPE", F.col("SAMPLE_DATA").alias("table_sample"))
+    joined = w.join(b, ["name", "DATA_TYPE"], "left")
+    gap = (
+        F.when(F.col("window_sample").isNull(), F.lit("missing"))
+        .when((F.col("window_sample") == "") & (F.col("table_sample") != ""), F.lit("blank"))
+    )
+    return joined.select(
+        "name", "DATA_TYPE", "window_sample", "table_sample", gap.alias("gap")
+    ).where(F.col("gap").isNotNull())

@@ -173,3 +173,13 @@ def test_wide_bounded_window_matches_per_column_aggregate(spark):
     for i, c in enumerate(cols):
         first = next((row[i] for row in data if row[i] is not None), "")
         assert bounded[(f".{c}", "StringType")] == first
+
+
+def test_sampling_gaps(spark):
+    from fieldcensus.plans.summaries import sampling_gaps
+
+    rows = [({"a": "1"}, None, "x")] * 3 + [({"b": "2"}, "late", "y")]
+    df = one(spark, rows, "m map<string,string>, s string, t string")
+    gaps = sampling_gaps(witness_records(df, records_to_scan=2), table_records(df))
+    got = sorted((r["name"], r["window_sample"], r["table_sample"], r["gap"]) for r in gaps.collect())
+    assert got == [(".m.b", None, "2", "missing"), (".s", "", "late", "blank")]
