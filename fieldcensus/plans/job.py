@@ -2,10 +2,11 @@
 
 A run keeps its progress in a work folder: each source listing (a *slot*, so a
 source listed twice has two) is inventoried and written as its own Parquet
-table, then a one-row status table is written for it. A slot counts as done
-only once its status exists, so a stopped run restarted on the same work folder
-skips finished slots, redoes a half-finished one from scratch and never mixes
-in rows of a slot that did not finish. Writing each source's inventory also
+table in a fresh folder, then a one-row status table naming that folder is
+written. A slot counts as done only once its status exists, so a stopped run
+restarted on the same work folder skips finished slots, redoes a half-finished
+one in a new folder (the abandoned attempt is left as it is, never read) and
+never mixes in rows of a slot that did not finish. Writing each source's inventory also
 materialises it once: errors surface inside that source's isolation, and the
 final union and report read small finished tables instead of re-running scans.
 
@@ -53,6 +54,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("fields", T.LongType()),
         T.StructField("message", T.StringType()),
+        T.StructField("result_path", T.StringType()),
     ]
 )
 
@@ -121,8 +123,9 @@ class JobRun:
     work_dir: str
 
 
-def _slot_path(work_dir: str, kind: str, slot: int) -> str:
-    return posixpath.join(work_dir, kind, f"s{slot:05d}")
+def _attempt_path(work_dir: str, kind: str, slot: int) -> str:
+    """A fresh folder for one attempt at a slot; earlier attempts are never touched."""
+    return posixpath.join(work_dir, kind, f"s{slot:05d}-{uuid.uuid4().hex}")
 
 
 def _finished_slots(spark: SparkSession, work_dir: str) -> dict[int, dict]:
@@ -174,10 +177,10 @@ def run_inventory_job(
     pending = [(slot, entry) for slot, entry in enumerate(entries) if slot not in done]
 
     def run(slot: int, entry: SourceEntry) -> None:
-        status, fields, message = _run_slot(spark, job, entry, slot, base_dir, work_dir, types)
-        row = (slot, entry.source_id, entry.modelled_path, status, fields, message)
-        spark.createDataFrame([row], STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            _slot_path(work_dir, "status", slot)
+        status, fields, message, result = _run_slot(spark, job, entry, slot, base_dir, work_dir, types)
+        row = (slot, entry.source_id, entry.modelled_path, status, fields, message, result)
+        spark.createDataFrame([row], STATUS_SCHEMA).coalesce(1).write.parquet(
+            _attempt_path(work_dir, "status", slot)
         )
 
     if pending:
@@ -207,17 +210,17 @@ def _run_slot(
     base_dir: str | None,
     work_dir: str,
     types: str,
-) -> tuple[str, int, str]:
+) -> tuple[str, int, str, str | None]:
     if entry.file_type not in VALID_FILE_TYPES:
-        return "bad_format", 0, f"file_type {entry.file_type!r} is not one of {VALID_FILE_TYPES}"
-    out = _slot_path(work_dir, "sources", slot)
+        return "bad_format", 0, f"file_type {entry.file_type!r} is not one of {VALID_FILE_TYPES}", None
+    out = _attempt_path(work_dir, "sources", slot)
     try:
         inv = inventory_source(spark, entry, job.rules, base_dir, types)
-        inv.write.mode("overwrite").parquet(out)
+        inv.write.parquet(out)
     except Exception as e:
-        return _classify_failure(e), 0, _first_line(e)
+        return _classify_failure(e), 0, _first_line(e), None
     fields = spark.read.schema(INVENTORY_SCHEMA).parquet(out).count()
-    return "ok", fields, "inventoried"
+    return "ok", fields, "inventoried", out
 
 
 def collect_run(
@@ -235,12 +238,11 @@ def collect_run(
         raise RuntimeError(f"run in {work_dir} has unfinished slots {missing}")
     ok = sorted(s for s, r in finished.items() if r["status"] == "ok")
     if ok:
-        inventory = spark.read.schema(INVENTORY_SCHEMA).parquet(
-            *[_slot_path(work_dir, "sources", s) for s in ok]
-        )
+        inventory = spark.read.schema(INVENTORY_SCHEMA).parquet(*[finished[s]["result_path"] for s in ok])
     else:
         inventory = spark.createDataFrame([], INVENTORY_SCHEMA)
     report = report_columns(inventory)
     if report_root is not None:
-        write_report(report, resolve_path(job.output_path, report_root), job.delimiter)
-    return JobRun(inventory, status.drop("slot"), report, work_dir)
+        write_report(report, resolve_path(job.output_path, report_root), job.delimiter, replace=True)
+    status = status.dropDuplicates(["slot"]).drop("slot", "result_path")
+    return JobRun(inventory, status, report, work_dir)

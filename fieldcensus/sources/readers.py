@@ -73,7 +73,7 @@ def read_source(spark: SparkSession, file_type: str, path: str) -> DataFrame:
     raise last
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a frame as Avro with Spark's built-in Avro source."""
     last: Exception | None = None
     for fmt in AVRO_FORMATS:

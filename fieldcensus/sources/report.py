@@ -2,9 +2,11 @@
 
 The file has a header, every value in double quotes (a quote inside a value is
 doubled), the job's delimiter, and keeps leading and trailing white space, so
-it reads back to exactly the rows written. Rows are sorted by the source labels,
-then path, then type. The report holds one row per field, not per record, so
-it is gathered into a single task for the single output file.
+it reads back to exactly the rows written. Rows are sorted by the source
+labels, then path, then type. The report holds one row per field, not per
+record, so it is gathered into a single task for the single output file. A
+report replaces only a report this process wrote in the same folder; anything
+else found there is left alone.
 
 Samples are raw values and may themselves be personal data: treat the report
 with the same care as the sources.
@@ -12,6 +14,7 @@ with the same care as the sources.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,16 +61,36 @@ def _csv_options(delimiter: str) -> dict[str, str]:
     }
 
 
-def write_report(report: DataFrame, path: str, delimiter: str) -> None:
-    """Write the report as one CSV data file at ``path``, replacing what was there."""
-    (
+# Report folders written by this process; only these may be replaced.
+_WRITTEN: set[str] = set()
+
+
+class ReportExists(RuntimeError):
+    """The report folder already holds something this process did not write."""
+
+
+def write_report(report: DataFrame, path: str, delimiter: str, replace: bool = False) -> None:
+    """Write the report as one CSV data file in the folder ``path``.
+
+    With ``replace`` a report this process wrote earlier at ``path`` is replaced;
+    a folder written by anything else is never removed: writing there raises
+    ``ReportExists``, and the caller picks a new folder.
+    """
+    mode = "overwrite" if replace and path in _WRITTEN else "errorifexists"
+    writer = (
         report.select(*REPORT_COLUMNS)
         .repartition(1)
         .sortWithinPartitions(*REPORT_SORT)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .options(**_csv_options(delimiter))
-        .csv(path)
     )
+    try:
+        writer.csv(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_ALREADY_EXISTS":
+            raise ReportExists(f"{path} already exists and was not written by this run") from e
+        raise
+    _WRITTEN.add(path)
 
 
 def read_report(spark: SparkSession, path: str, delimiter: str) -> DataFrame:

@@ -4,17 +4,21 @@ Each micro-batch is reduced to table-scope partials (one row per field or map
 key with its earliest sample and that sample's file-order key); the partials
 are merged into the stored state, and the inventory is read from the state.
 Merging keeps the earliest sample per field, so it does not matter how the
-input is cut into batches, and a batch replayed after a failure rewrites the
-same state version instead of counting anything twice. Progress lives in the
+input is cut into batches, and a batch replayed after a failure yields the
+same state again instead of counting anything twice. Progress lives in the
 stream's checkpoint, so a restart resumes with the files not yet seen.
 
-State layout under ``state_dir``: ``state/b<batch>`` holds the merged partials
-after each batch, ``latest`` the number of the newest finished batch.
+State layout under ``state_dir``: every attempt at a batch writes the merged
+partials to a fresh ``state/b<batch>-<id>`` folder and then a one-row pointer
+``done/b<batch>-<id>`` naming it; the newest pointer is the current state.
+Nothing is ever overwritten or removed, so a replayed batch simply adds a
+newer, identical version.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +30,9 @@ from fieldcensus.operators.catalog import finish_partials, merge_partials, table
 from fieldcensus.operators.order import ORDER_COL
 from fieldcensus.plans.inventory import LineageTags, tag_and_classify
 
-LATEST_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
+POINTER_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("state_path", T.StringType())]
+)
 
 
 def file_stream(
@@ -70,38 +76,39 @@ class StreamingInventory:
         self.tags = tags
         self.types = types
 
-    def _state_path(self, batch_id: int) -> str:
-        return posixpath.join(self.state_dir, "state", f"b{batch_id:010d}")
-
-    def _latest_path(self) -> str:
-        return posixpath.join(self.state_dir, "latest")
-
-    def latest_batch(self) -> int | None:
+    def _pointers(self) -> list:
         try:
-            rows = self.spark.read.schema(LATEST_SCHEMA).parquet(self._latest_path()).collect()
+            return self.spark.read.schema(POINTER_SCHEMA).parquet(
+                posixpath.join(self.state_dir, "done", "*")
+            ).collect()
         except AnalysisException:
+            return []
+
+    def _latest_before(self, batch_id: int | None) -> str | None:
+        rows = [r for r in self._pointers() if batch_id is None or r["batch_id"] < batch_id]
+        if not rows:
             return None
-        return rows[0]["batch_id"] if rows else None
+        return max(rows, key=lambda r: r["batch_id"])["state_path"]
+
+    def latest_batch(self) -> int | None:
+        rows = self._pointers()
+        return max(r["batch_id"] for r in rows) if rows else None
 
     def state(self) -> DataFrame | None:
-        latest = self.latest_batch()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(self._state_path(latest))
+        path = self._latest_before(None)
+        return None if path is None else self.spark.read.parquet(path)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         partials = table_partials(batch, self.types)
-        latest = self.latest_batch()
-        if latest is not None and latest >= batch_id:
-            latest = batch_id - 1 if batch_id > 0 else None
-        if latest is not None:
-            previous = self.spark.read.parquet(self._state_path(latest))
-            partials = previous.unionByName(partials)
-        merged = merge_partials(partials)
-        merged.write.mode("overwrite").parquet(self._state_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], LATEST_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._latest_path())
+        previous = self._latest_before(batch_id)
+        if previous is not None:
+            partials = self.spark.read.parquet(previous).unionByName(partials)
+        tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
+        state_path = posixpath.join(self.state_dir, "state", tag)
+        merge_partials(partials).write.parquet(state_path)
+        self.spark.createDataFrame([(batch_id, state_path)], POINTER_SCHEMA).coalesce(1).write.parquet(
+            posixpath.join(self.state_dir, "done", tag)
+        )
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True):
         """Start the stream; progress is kept at ``checkpoint`` (default: under the state)."""

@@ -55,8 +55,8 @@ def test_report_round_trip_keeps_awkward_values(spark, scratch):
     inv = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in INVENTORY_COLUMNS))
     for delim in ["|", ",", ";", "\t"]:
         path = os.path.join(scratch, "report" + str(ord(delim)))
-        write_report(report_columns(inv), path, delim)
-        write_report(report_columns(inv), path, delim)  # replaces the earlier report
+        write_report(report_columns(inv), path, delim, replace=True)
+        write_report(report_columns(inv), path, delim, replace=True)  # replaces its own earlier report
         data_files = [p for p in glob.glob(os.path.join(path, "*")) if not os.path.basename(p).startswith(("_", "."))]
         assert len(data_files) == 1
         with open(data_files[0], encoding="utf-8") as f:
@@ -66,6 +66,19 @@ def test_report_round_trip_keeps_awkward_values(spark, scratch):
         assert report_rows(back) == report_rows(report_columns(inv))
 
 
+def test_report_never_removes_a_folder_it_did_not_write(spark, scratch):
+    from fieldcensus.sources.report import ReportExists
+
+    path = os.path.join(scratch, "taken")
+    os.makedirs(path)
+    with open(os.path.join(path, "keep.txt"), "w") as f:
+        f.write("not a report")
+    inv = spark.createDataFrame([], ", ".join(f"{c} string" for c in INVENTORY_COLUMNS))
+    with pytest.raises(ReportExists):
+        write_report(report_columns(inv), path, ",", replace=True)
+    assert os.listdir(path) == ["keep.txt"]
+
+
 def test_resume_after_stop_equals_uninterrupted_run(spark, lake, scratch):
     class Stop(Exception):
         pass
@@ -80,7 +93,7 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, lake, scratch):
         lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=reports, work_dir=work,
                                on_source_done=stop_after_first, concurrent_sources=1)
     done_before = sorted(os.listdir(os.path.join(work, "status")))
-    assert done_before == ["s00000"]
+    assert [d.split("-")[0] for d in done_before] == ["s00000"]
     resumed = lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=reports, work_dir=work)
     again = lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=reports, work_dir=work)
     fresh = lake_jobs.run_lake_job(spark, lake, "lake_nightly", report_root=os.path.join(scratch, "fresh"))
