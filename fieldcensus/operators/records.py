@@ -89,9 +89,6 @@ class RecordList:
             self._parts.append(F.array(*self._pending))
             self._pending = []
 
-    def is_empty(self) -> bool:
-        return not self._parts and not self._pending
-
     def column(self) -> Column:
         self._flush()
         if not self._parts:

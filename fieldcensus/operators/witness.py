@@ -26,26 +26,15 @@ def witness_column(i: int) -> str:
     return f"__w{i}"
 
 
-def witness_position_column(i: int) -> str:
-    return f"__p{i}"
-
-
-def witness_row(
-    window: DataFrame,
-    fields: Sequence[T.StructField],
-    with_positions: bool = False,
-) -> DataFrame:
-    """One row: for field i, ``__w{i}`` is its witness (and ``__p{i}`` its ordering key).
+def witness_row(window: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """One row: for field i, ``__w{i}`` is its witness.
 
     ``window`` must carry the ``__scan_order`` column of ``scan_window``.
     """
     aggs: list[Column] = []
     for i, f in enumerate(fields):
         c = qcol(f.name)
-        ordering = F.when(c.isNotNull(), F.col(ORDER_COL))
-        aggs.append(F.min_by(c, ordering).alias(witness_column(i)))
-        if with_positions:
-            aggs.append(F.min(ordering).alias(witness_position_column(i)))
+        aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col(ORDER_COL))).alias(witness_column(i)))
     if not aggs:
         return window.agg(F.count(F.lit(1)).alias("__rows")).select()
     return window.agg(*aggs)
