@@ -404,15 +404,24 @@ def personal_data_flags(spark: SparkSession, lake: str) -> DataFrame:
     ).select("job_name", "name", "DATA_TYPE", "PERSONAL_DATA")
 
 
-def shared_lake_inventory(spark: SparkSession, lake: str) -> DataFrame:
-    """The fourteen shared tables inventoried as one lake with the shared keywords."""
+def _shared_inventory(spark: SparkSession, lake: str, records_to_scan: int | None) -> DataFrame:
     invs = []
     for t in SHARED_TABLES:
         tags = LineageTags(t, "shared", f"{t}.parquet", "testdata")
-        invs.append(inventory_dataframe(read_table(spark, lake, t), SHARED_RULES, tags, 100))
+        invs.append(inventory_dataframe(read_table(spark, lake, t), SHARED_RULES, tags, records_to_scan))
     return union_inventories(spark, invs).select(*REPORT_COLUMNS, "name")
 
 
+def shared_lake_inventory(spark: SparkSession, lake: str) -> DataFrame:
+    """The fourteen shared tables inventoried as one lake with the shared keywords (bound 100)."""
+    return _shared_inventory(spark, lake, 100)
+
+
+def shared_lake_whole_inventory(spark: SparkSession, lake: str) -> DataFrame:
+    """The fourteen shared tables with no bound: every witness is a first non-null value anywhere."""
+    return _shared_inventory(spark, lake, None)
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
