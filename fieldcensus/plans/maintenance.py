@@ -19,8 +19,14 @@ def union_inventories(spark: SparkSession, inventories: Sequence[DataFrame]) ->
     """
     if not inventories:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
-    aligned = [inv.select(*INVENTORY_COLUMNS) for inv in inventories]
-    return reduce(lambda a, b: a.unionByName(b), aligned)
+    level = [inv.select(*INVENTORY_COLUMNS) for inv in inventories]
+    # Pairwise rounds keep the plan shallow for long lists of sources.
+    while len(level) > 1:
+        level = [
+            level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+            for i in range(0, len(level), 2)
+        ]
+    return level[0]
 
 
 SOURCE_KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LABEL_COLUMNS])
