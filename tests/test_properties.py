@@ -53,7 +53,10 @@ def frame(spark, schema, seed, n=12):
 
 
 def element_rows(schema):
-    return {(n, p, t) for n, p, t in schema_fields(schema) if t == "StringType" and n.split(".")[-1] == p}
+    """The element rows of string arrays: a StringType row sharing its array's name."""
+    declared = schema_fields(schema)
+    arrays = {n for n, _, t in declared if t.startswith("ArrayType(StringType,")}
+    return {(n, p, t) for n, p, t in declared if t == "StringType" and n in arrays}
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
