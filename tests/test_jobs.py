@@ -11,7 +11,7 @@ from fieldcensus.plans import lake_jobs
 from fieldcensus.plans.inventory import INVENTORY_COLUMNS
 from fieldcensus.plans.job import inventory_source, run_inventory_job
 from fieldcensus.plans.maintenance import refresh_sources, union_inventories
-from fieldcensus.sources.manifest import JobConfig
+from fieldcensus.sources.manifest import JobConfig, manifest_problems
 from fieldcensus.sources.readers import InvalidFileType, SourceEntry
 from fieldcensus.sources.report import REPORT_COLUMNS, read_report, report_columns, write_report
 
@@ -145,3 +145,30 @@ def test_leading_files_read_only_what_the_window_needs(spark, scratch):
     assert sorted(map(tuple, witness_records(few, 50).collect())) == sorted(
         map(tuple, witness_records(full, 50).collect())
     )
+
+
+def test_manifest_problems_on_built_rows(spark):
+    cols = ("source_id bigint, job_name string, file_type string, satellite_table string, "
+            "message_type string, modelled_path string, source_system string, records_to_scan int")
+    sources = spark.createDataFrame(
+        [
+            (1, "a", "parquet", "T", "M", "p", "S", 100),
+            (1, "a", "parquet", "T", "M", "p", "S", 100),
+            (1, "a", "parquet", "T", "M", "p", "S", 100),
+            (2, "a", None, "T", "M", "p", None, None),
+            (3, "ghost", "avro", "T", "M", "p", "S", -1),
+            (4, "b", " parquet", "T", "M", "p", "S", 0),
+            (5, "c", "avro", "T", "M", "p", "S", None),
+        ],
+        cols,
+    )
+    jobs = spark.createDataFrame([("a",), ("b",), ("c",)], "job_name string")
+    got = sorted(tuple(r) for r in manifest_problems(sources, jobs).collect())
+    assert got == sorted([
+        ("a", 1, "repeated", True),
+        ("a", 1, "repeated", True),
+        ("a", 2, "bad_format", True),
+        ("b", 4, "bad_format", True),
+        ("ghost", 3, "bad_bound", False),
+        ("ghost", 3, "unknown_job", False),
+    ])
