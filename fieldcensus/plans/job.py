@@ -156,7 +156,7 @@ def run_inventory_job(
     types: str = "core",
     strict: bool = True,
     on_source_done: Callable[[int, SourceEntry], None] | None = None,
-    concurrent_sources: int = 4,
+    concurrent_sources: int = 8,
 ) -> JobRun:
     """Inventory every entry of a job and, given ``report_root``, write its report.
 

@@ -43,6 +43,7 @@ from fieldcensus.plans.job import (
 from fieldcensus.plans.maintenance import union_inventories
 from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
 from fieldcensus.sources.manifest import (
+    JobConfig,
     load_job,
     load_sources,
     manifest_problems,
@@ -405,11 +406,17 @@ def personal_data_flags(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def _shared_inventory(spark: SparkSession, lake: str, records_to_scan: int | None) -> DataFrame:
-    invs = []
-    for t in SHARED_TABLES:
-        tags = LineageTags(t, "shared", f"{t}.parquet", "testdata")
-        invs.append(inventory_dataframe(read_table(spark, lake, t), SHARED_RULES, tags, records_to_scan))
-    return union_inventories(spark, invs).select(*REPORT_COLUMNS, "name")
+    """The shared tables as one job: one source per table, run concurrently, all required."""
+    entries = [
+        SourceEntry("parquet", f"{t}.parquet", t, "shared", "testdata", records_to_scan, i)
+        for i, t in enumerate(SHARED_TABLES)
+    ]
+    job = JobConfig("shared_lake", "shared", ",", SHARED_RULES)
+    run = run_inventory_job(spark, job, entries, base_dir=lake, concurrent_sources=8)
+    failed = [(r["modelled_path"], r["status"]) for r in run.status.collect() if r["status"] != "ok"]
+    if failed:
+        raise RuntimeError(f"shared tables could not be inventoried: {failed}")
+    return run.inventory.select(*REPORT_COLUMNS, "name")
 
 
 def shared_lake_inventory(spark: SparkSession, lake: str) -> DataFrame:
@@ -440,7 +447,7 @@ def run_lake_job(
     report_root: str | None = None,
     work_dir: str | None = None,
     on_source_done=None,
-    concurrent_sources: int = 4,
+    concurrent_sources: int = 8,
 ) -> JobRun:
     """Run one configured job over the lake; reports go under ``report_root``."""
     job = load_job(jobs_table(spark, lake), job_name)

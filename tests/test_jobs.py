@@ -172,3 +172,22 @@ def test_manifest_problems_on_built_rows(spark):
         ("ghost", 3, "bad_bound", False),
         ("ghost", 3, "unknown_job", False),
     ])
+
+
+def test_shared_lake_inventory_flags(spark, lake):
+    inv = lake_jobs.shared_lake_inventory(spark, lake)
+    rows = inv.collect()
+    assert len(rows) == 51
+    flagged = sorted((r["SATELLITE_TABLE"], r["name"]) for r in rows if r["PERSONAL_DATA"] == "Y")
+    assert flagged == sorted([
+        ("customer", ".c_name"),
+        ("supplier", ".s_name"),
+        ("events", ".user_id"),
+        ("documents", ".doc_id"),
+        ("labels", ".doc_id"),
+        ("embeddings", ".vec_id"),
+    ])
+    whole = lake_jobs.shared_lake_whole_inventory(spark, lake)
+    assert sorted((r["SATELLITE_TABLE"], r["name"], r["DATA_TYPE"]) for r in whole.collect()) == sorted(
+        (r["SATELLITE_TABLE"], r["name"], r["DATA_TYPE"]) for r in rows
+    )
