@@ -183,3 +183,17 @@ def test_sampling_gaps(spark):
     gaps = sampling_gaps(witness_records(df, records_to_scan=2), table_records(df))
     got = sorted((r["name"], r["window_sample"], r["table_sample"], r["gap"]) for r in gaps.collect())
     assert got == [(".m.b", None, "2", "missing"), (".s", "", "late", "blank")]
+
+
+def test_map_of_structs_in_witness_scope(spark):
+    df = one(spark, [({"k1": ("x", 1), "k2": None},)], "m map<string, struct<a:string, n:int>>")
+    assert recs(df) == sorted([
+        (".m", "", "", "MapType(StringType,StructType(StructField(a,StringType,true), "
+         "StructField(n,IntegerType,true)),true)"),
+        (".m.k1", "m", "", "StructType(StructField(a,StringType,true), StructField(n,IntegerType,true))"),
+        (".m.k1.a", "k1", "x", "StringType"),
+        (".m.k1.n", "k1", "1", "IntegerType"),
+        (".m.k2", "m", "", "StructType(StructField(a,StringType,true), StructField(n,IntegerType,true))"),
+        (".m.k2.a", "k2", "", "StringType"),
+        (".m.k2.n", "k2", "", "IntegerType"),
+    ])
