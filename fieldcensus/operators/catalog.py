@@ -239,19 +239,58 @@ def table_plan(schema: T.StructType, types: str) -> tuple[list[_Leaf], list[_Map
     return leaves, maps
 
 
-def _observation(m: _MapField):
-    vt = m.value_type
-    label = type_label(vt)
-    atomic = not isinstance(vt, (T.StructType, T.ArrayType, T.MapType))
+def _value_observations(
+    dt: T.DataType,
+    value: Column,
+    name: Column,
+    parent: Column,
+    own: Column,
+    pos: Column,
+    types: str,
+) -> list[Column]:
+    """Observations for one map value: the value itself and, for a struct, every field below it.
 
-    def obs(e: Column, j: Column) -> Column:
-        val = value_text(e.getField("value"), vt) if atomic else F.lit(None).cast("string")
+    ``own`` is the value's own name (the map key), the parent of its fields.
+    Arrays and maps inside a map value give their container row only.
+    """
+    if not listed(dt, types):
+        return []
+
+    def obs(v: Column) -> Column:
         return F.struct(
-            F.concat(F.lit(m.name + "."), e.getField("key").cast("string")).alias("name"),
-            F.lit(m.own).alias("parent"),
-            F.lit(label).alias("DATA_TYPE"),
-            val.alias("value"),
-            j.cast("int").alias("pos"),
+            name.alias("name"),
+            parent.alias("parent"),
+            F.lit(type_label(dt)).alias("DATA_TYPE"),
+            v.alias("value"),
+            pos.cast("int").alias("pos"),
+        )
+
+    if isinstance(dt, T.StructType):
+        out = [obs(F.lit(None).cast("string"))]
+        for f in dt.fields:
+            out.extend(
+                _value_observations(
+                    f.dataType,
+                    value.getField(f.name),
+                    F.concat(name, F.lit("." + f.name)),
+                    own,
+                    F.lit(f.name),
+                    pos,
+                    types,
+                )
+            )
+        return out
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return [obs(F.lit(None).cast("string"))]
+    return [obs(value_text(value, dt))]
+
+
+def _observation(m: _MapField, types: str):
+    def obs(e: Column, j: Column) -> Column:
+        key = e.getField("key").cast("string")
+        name = F.concat(F.lit(m.name + "."), key)
+        return F.array(
+            *_value_observations(m.value_type, e.getField("value"), name, F.lit(m.own), key, j, types)
         )
 
     return obs
@@ -264,7 +303,10 @@ def key_observations(framed: DataFrame, maps: list[_MapField], types: str) -> Da
         if not listed(m.value_type, types):
             continue
         parts.append(
-            F.coalesce(F.transform(m.entries, _observation(m)), F.array().cast(T.ArrayType(KEY_OBS)))
+            F.coalesce(
+                F.flatten(F.transform(m.entries, _observation(m, types))),
+                F.array().cast(T.ArrayType(KEY_OBS)),
+            )
         )
     if not parts:
         return None

@@ -197,3 +197,20 @@ def test_map_of_structs_in_witness_scope(spark):
         (".m.k2.a", "k2", "", "StringType"),
         (".m.k2.n", "k2", "", "IntegerType"),
     ])
+
+
+def test_map_of_structs_in_table_scope(spark):
+    rows = [({"k1": (None, 1)},), ({"k1": ("x", 2), "k2": None},)]
+    df = one(spark, rows, "m map<string, struct<a:string, n:int>>")
+    label = "StructType(StructField(a,StringType,true), StructField(n,IntegerType,true))"
+    assert table_samples(df) == {
+        (".m", f"MapType(StringType,{label},true)"): "",
+        (".m.k1", label): "",
+        (".m.k1.a", "StringType"): "x",
+        (".m.k1.n", "IntegerType"): "1",
+        (".m.k2", label): "",
+        (".m.k2.a", "StringType"): "",
+        (".m.k2.n", "IntegerType"): "",
+    }
+    parents = {r["name"]: r["parent"] for r in table_records(df).collect()}
+    assert parents[".m.k1"] == "m" and parents[".m.k1.a"] == "k1"
