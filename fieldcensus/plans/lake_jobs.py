@@ -2,7 +2,7 @@
 
 The folder holds the lake's datasets (``booking_messages.parquet``,
 ``loyalty_accounts.parquet``, ``turnaround_events.parquet``,
-``wide_profiles.parquet`` and shared reference tables) next to two small
+``wide_profiles.parquet`` and shared tables) next to two small
 configuration tables: ``inventory_jobs`` (one row per job: report folder,
 delimiter, keyword lists) and ``lake_sources`` (the job's source entries).
 Every function here takes the session and the lake folder and returns a
@@ -60,7 +60,7 @@ PARTIAL = "lake_partial"
 # The lake's own datasets, whose fields are inventoried by name.
 LAKE_TABLES = ("booking_messages", "loyalty_accounts", "turnaround_events", "wide_profiles")
 
-# Shared reference tables inventoried as one lake.
+# Shared tables inventoried as one lake.
 SHARED_TABLES = (
     "region",
     "nation",

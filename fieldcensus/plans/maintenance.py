@@ -20,7 +20,7 @@ def union_inventories(spark: SparkSession, inventories: Sequence[DataFrame]) ->
     if not inventories:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
     level = [inv.select(*INVENTORY_COLUMNS) for inv in inventories]
-    # Pairwise rounds keep the plan shallow for long lists of sources.
+    # Union in pairs, level by level, to keep the plan shallow for long lists of sources.
     while len(level) > 1:
         level = [
             level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
