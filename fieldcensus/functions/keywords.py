@@ -99,9 +99,26 @@ def keyword_rows(jobs: DataFrame) -> DataFrame:
     return cleaned.where(F.col("keyword") != "").distinct()
 
 
+def _cleaned_list(raw):
+    pieces = F.transform(F.split(raw, ","), lambda p: F.lower(F.regexp_replace(p, _PADDING, "")))
+    return F.coalesce(F.array_distinct(F.filter(pieces, lambda k: k != "")), F.array().cast("array<string>"))
+
+
 def rules_for_job(jobs: DataFrame, job_name: str) -> KeywordRules:
-    """Cleaned keyword rules of one job, normalised by Spark and read as config."""
-    rows = keyword_rows(jobs.where(F.col("job_name") == job_name)).select("list", "keyword").collect()
+    """Cleaned keyword rules of one job, normalised by Spark and read as config.
+
+    The job's row is cleaned in place (no shuffle), so reading rules costs one
+    narrow scan of the jobs table.
+    """
+    lists = jobs.where(F.col("job_name") == job_name).select(
+        *[_cleaned_list(F.col(column)).alias(name) for name, column in LIST_COLUMNS.items()]
+    )
+    rows = [
+        {"list": name, "keyword": k}
+        for r in lists.collect()
+        for name in LIST_COLUMNS
+        for k in r[name]
+    ]
     return KeywordRules.from_rows(rows)
 
 
