@@ -13,6 +13,7 @@ own ordering columns; file order then breaks ties.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -23,16 +24,24 @@ from pyspark.sql import functions as F
 ORDER_COL = "__scan_order"
 
 
+_PROBE_LOCK = threading.Lock()
+
+
 @contextmanager
 def _quiet_analysis_errors():
-    """Keep an expected resolution failure out of the error log while probing."""
+    """Keep an expected resolution failure out of the error log while probing.
+
+    Probes from concurrent threads take turns, so the logger's level is always
+    restored to what it was before the first of them.
+    """
     logger = logging.getLogger("DataFrameQueryContextLogger")
-    level = logger.level
-    logger.setLevel(logging.CRITICAL)
-    try:
-        yield
-    finally:
-        logger.setLevel(level)
+    with _PROBE_LOCK:
+        level = logger.level
+        logger.setLevel(logging.CRITICAL)
+        try:
+            yield
+        finally:
+            logger.setLevel(level)
 
 
 def _resolves(df: DataFrame, *cols: str) -> bool:
