@@ -79,8 +79,7 @@ def inventory_source(
     check_file_type(entry.file_type)
     path = resolve_path(entry.modelled_path, base_dir)
     df = read_source(spark, entry.file_type, path)
-    if scope == "witness":
-        df = leading_files(spark, entry.file_type, df, entry.records_to_scan)
+    df = leading_files(spark, entry.file_type, df, entry.records_to_scan)
     return inventory_dataframe(
         df, rules, tags_of(entry), entry.records_to_scan, types=types, scope=scope
     )
@@ -157,6 +156,7 @@ def run_inventory_job(
     strict: bool = True,
     on_source_done: Callable[[int, SourceEntry], None] | None = None,
     concurrent_sources: int = 8,
+    scope: str = "witness",
 ) -> JobRun:
     """Inventory every entry of a job and, given ``report_root``, write its report.
 
@@ -167,7 +167,8 @@ def run_inventory_job(
     resume it. Up to ``concurrent_sources`` sources run at once, each as its own
     Spark jobs, so a long manifest of small sources keeps the cluster busy.
     ``on_source_done`` is called after each slot is recorded; an exception from
-    it stops the run once the sources already started are recorded.
+    it stops the run once the sources already started are recorded. ``scope``
+    and ``types`` are passed to every source's inventory.
     """
     if strict:
         validate_entries(entries)
@@ -176,7 +177,9 @@ def run_inventory_job(
     pending = [(slot, entry) for slot, entry in enumerate(entries) if slot not in done]
 
     def run(slot: int, entry: SourceEntry) -> None:
-        status, fields, message, result = _run_slot(spark, job, entry, slot, base_dir, work_dir, types)
+        status, fields, message, result = _run_slot(
+            spark, job, entry, slot, base_dir, work_dir, types, scope
+        )
         row = (slot, entry.source_id, entry.modelled_path, status, fields, message, result)
         spark.createDataFrame([row], STATUS_SCHEMA).coalesce(1).write.parquet(
             _attempt_path(work_dir, "status", slot)
@@ -209,12 +212,13 @@ def _run_slot(
     base_dir: str | None,
     work_dir: str,
     types: str,
+    scope: str,
 ) -> tuple[str, int, str, str | None]:
     if entry.file_type not in VALID_FILE_TYPES:
         return "bad_format", 0, f"file_type {entry.file_type!r} is not one of {VALID_FILE_TYPES}", None
     out = _attempt_path(work_dir, "sources", slot)
     try:
-        inv = inventory_source(spark, entry, job.rules, base_dir, types)
+        inv = inventory_source(spark, entry, job.rules, base_dir, types, scope)
         inv.write.parquet(out)
     except Exception as e:
         return _classify_failure(e), 0, _first_line(e), None

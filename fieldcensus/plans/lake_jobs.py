@@ -448,6 +448,7 @@ def run_lake_job(
     work_dir: str | None = None,
     on_source_done=None,
     concurrent_sources: int = 8,
+    scope: str = "witness",
 ) -> JobRun:
     """Run one configured job over the lake; reports go under ``report_root``."""
     job = load_job(jobs_table(spark, lake), job_name)
@@ -462,6 +463,7 @@ def run_lake_job(
         strict=strict,
         on_source_done=on_source_done,
         concurrent_sources=concurrent_sources,
+        scope=scope,
     )
 
 
@@ -494,6 +496,13 @@ def nightly_report(spark: SparkSession, lake: str) -> DataFrame:
     return run.report
 
 
+def nightly_table_scope_report(spark: SparkSession, lake: str) -> DataFrame:
+    """The nightly job in table scope: every leaf and map key of each source sampled on its own
+    over the rows its bound allows, written as the usual report."""
+    run = run_lake_job(spark, lake, NIGHTLY, report_root=scratch_dir(spark, "reports"), scope="table")
+    return run.report
+
+
 def partial_report_csv(spark: SparkSession, lake: str) -> DataFrame:
     """Write the partial job's report as one delimited file and read it back."""
     root = scratch_dir(spark, "reports")

@@ -191,3 +191,14 @@ def test_shared_lake_inventory_flags(spark, lake):
     assert sorted((r["SATELLITE_TABLE"], r["name"], r["DATA_TYPE"]) for r in whole.collect()) == sorted(
         (r["SATELLITE_TABLE"], r["name"], r["DATA_TYPE"]) for r in rows
     )
+
+
+def test_table_scope_job_lists_everything_the_witness_job_lists(spark, lake):
+    witness = lake_jobs.run_lake_job(spark, lake, "lake_nightly")
+    table = lake_jobs.run_lake_job(spark, lake, "lake_nightly", scope="table")
+    keys = lambda run: {(r["SATELLITE_TABLE"], r["SOURCE_ELEMENT"], r["DATA_TYPE"]) for r in run.report.collect()}
+    assert keys(witness) <= keys(table)
+    filled = lambda run: {
+        (r["SATELLITE_TABLE"], r["SOURCE_ELEMENT"], r["DATA_TYPE"]) for r in run.report.collect() if r["SAMPLE_DATA"]
+    }
+    assert filled(witness) <= filled(table)
