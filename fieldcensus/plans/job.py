@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import itertools
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
@@ -34,6 +33,7 @@ from fieldcensus.plans.inventory import (
     LineageTags,
     inventory_dataframe,
 )
+from fieldcensus.scratch import scratch_dir
 from fieldcensus.sources.manifest import JobConfig, validate_entries
 from fieldcensus.sources.readers import (
     VALID_FILE_TYPES,
@@ -85,28 +85,6 @@ def inventory_source(
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints.
-
-    On a cluster this must be configured (``spark.checkpoint.dir`` on shared
-    storage). Only a local-mode session without one gets a fresh local folder,
-    which is then set as its checkpoint folder.
-    """
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fieldcensus-"))
-        return sc.getCheckpointDir()
-    raise ValueError("set spark.checkpoint.dir (shared storage) or pass a work folder")
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the checkpoint root for one run's outputs."""
-    return posixpath.join(checkpoint_root(spark), "fieldcensus", purpose, uuid.uuid4().hex)
-
-
 def new_work_dir(spark: SparkSession, job_name: str) -> str:
     return scratch_dir(spark, f"runs/{job_name}")
 

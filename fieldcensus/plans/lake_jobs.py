@@ -37,11 +37,11 @@ from fieldcensus.plans.job import (
     JobRun,
     inventory_source,
     run_inventory_job,
-    scratch_dir,
     tags_of,
 )
 from fieldcensus.plans.maintenance import union_inventories
 from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
+from fieldcensus.scratch import scratch_dir
 from fieldcensus.sources.manifest import (
     JobConfig,
     load_job,
