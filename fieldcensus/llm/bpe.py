@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldcensus.llm.words import slices
 
 #: White space as byte-level vocabularies define it (the Unicode property, without control codes).
-_SPACE = r"\t-\r\x20\x85\xa0  -     　"
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The word pattern that byte-level vocabularies of this kind are made with.
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 REMEMBERED_WORDS = 400_000

@@ -9,7 +9,10 @@ difference, and then two of its three parts are equal. A signature is the hash o
 a set's shingles in two parts of one group: linked sets always share one. Sets too
 small for groups take a single group of k + 3 parts and enumerate three of them.
 
-Sets that share a signature are only candidates: their shingles are compared.
+Sets that share a signature are only candidates. Each set has a sketch, a row of bits
+that say of how many shingles, odd or even, fall in each slot. Two sets differ in at
+least as many shingles as their sketches differ in bits, which rules out most pairs that
+share a long passage and little else. The shingles of the other pairs are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,6 +35,8 @@ from fieldcensus.scratch import stored
 BAND_RATIO = 1.25
 #: Bits of the map that spares tasks from sending sets without candidates (1 MB).
 MAP_BITS = 1 << 23
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 _REMEMBERED = 200_000
 
 
@@ -96,14 +101,20 @@ def _once(keys: np.ndarray, sets: list[np.ndarray], seen: set[int]) -> Iterator[
             yield key, elements
 
 
+def _sketch(elements: np.ndarray) -> np.ndarray:
+    odd = np.bincount((elements >> np.uint64(44)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _digests(docs: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for batch, sets, keys in _sets(batches, width):
             sizes = np.array([len(x) for x in sets], np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0)], names)
+            sketches = pa.array([_sketch(x) for x in sets], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), sketches], names)
 
-    names = ["id", "n_shingles", "set_key"]
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_key long")
+    names = ["id", "n_shingles", "set_key", "sketch"]
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_key long, sketch array<long>")
 
 
 def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -146,14 +157,19 @@ def _candidate_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "set_key long, shingles array<long>").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of sets a and b leave room for a link."""
+    n_a, n_b = F.col("about_a.n"), F.col("about_b.n")
+    bits = [F.bit_count(F.col("about_a.sketch")[i].bitwiseXOR(F.col("about_b.sketch")[i])) for i in range(SKETCH_WORDS)]
+    few = (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (n_a + n_b)
+    return few & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets link."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.toDF(side, f"n_{side}"), side)
-    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = pairs.where(close).join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    pairs = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+    return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def near_duplicates(
@@ -170,7 +186,8 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     digests = stored(_digests(docs, width), "digests")
-    sizes = digests.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n"))
+    about = digests.where("n_shingles > 0").select("set_key", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("about"))
+    about = about.groupBy("set_key").agg(F.first("about").alias("about"))
 
     in_order = Window.partitionBy("signature").orderBy("set_key")
     shared = (
@@ -185,8 +202,11 @@ def near_duplicates(
 
     # First each bucket's hub against the others; then only what is still in different
     # components of one bucket, so a large group of copies never meets in all its pairs.
-    first = stored(shared.select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct(), "pairs")
-    links = stored(_linked(first, sets, sizes, percent), "linked")
+    first = shared.select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
+    for side in ("a", "b"):
+        first = first.join(about.toDF(side, f"about_{side}"), side)
+    first = stored(first.where(_may_link(percent)).select("a", "b"), "pairs")
+    links = stored(_linked(first, sets, percent), "linked")
     labels = components(links).toDF("set_key", "label")
     crowded = shared.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
     open_members = (
@@ -195,10 +215,12 @@ def near_duplicates(
         .select("signature", "set_key", F.coalesce("label", "set_key").alias("label"))
     )
     mixed_buckets = open_members.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_members = stored(open_members.join(mixed_buckets.select("signature"), "signature"), "open")
-    a, b = open_members.toDF("signature", "a", "x"), open_members.toDF("signature", "b", "y")
-    rest = a.join(b, "signature").where("a < b and x != y").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(_linked(stored(rest, "pairs"), sets, sizes, percent))
+    open_members = open_members.join(mixed_buckets.select("signature"), "signature").join(about, "set_key")
+    open_members = stored(open_members.select("signature", "set_key", "label", "about"), "open")
+    a, b = open_members.toDF("signature", "a", "x", "about_a"), open_members.toDF("signature", "b", "y", "about_b")
+    rest = a.join(b, "signature").where("a < b and x != y").where(_may_link(percent)).select("a", "b").distinct()
+    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(_linked(rest, sets, percent))
 
     labels = components(links).toDF("set_key", "label")
     grouped = digests.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
