@@ -7,7 +7,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcensus.llm import bpe, language, line_dedup, mixing, ngram_join
+from fieldcensus.llm import (
+    bpe,
+    language,
+    lattice_lm,
+    line_dedup,
+    merkle,
+    mixing,
+    ngram_join,
+    personal_data,
+    resampling,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, lake: str, name: str) -> DataFrame:
@@ -41,3 +52,29 @@ def pages_without_boilerplate(spark: SparkSession, lake: str) -> DataFrame:
         "page_id", F.expr("try_parse_url(url, 'HOST')").alias("host"), line_dedup.page_text(F.col("html")).alias("text")
     )
     return line_dedup.drop_boilerplate(pages, host_col="host", ratio=0.1)
+
+
+def personal_data_in_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind."""
+    return personal_data.personal_data_digests(_table(spark, lake, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, lake: str) -> DataFrame:
+    """How probable a language model finds each document."""
+    return lattice_lm.score_documents(_table(spark, lake, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, lake: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    embeddings = _table(spark, lake, "embeddings")
+    return vectors.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def document_fingerprints(spark: SparkSession, lake: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, compared."""
+    return merkle.compare_with_edits(_table(spark, lake, "documents"))
+
+
+def quality_resample(spark: SparkSession, lake: str) -> DataFrame:
+    """Documents drawn by how much they read like those that reviewers found good."""
+    return resampling.resample_by_quality(_table(spark, lake, "documents"), _table(spark, lake, "labels"))
