@@ -28,13 +28,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fieldcensus.llm.components import components
+from fieldcensus.llm.keymap import key_map, may_be_in
 from fieldcensus.llm.words import WordHashes, mixed, shingles, words_of
 from fieldcensus.scratch import stored
 
 #: A band ends at this multiple of its first size, or where links of that size reach, if further.
 BAND_RATIO = 1.25
-#: Bits of the map that spares tasks from sending sets without candidates (1 MB).
-MAP_BITS = 1 << 23
 #: 64-bit words of a set's sketch.
 SKETCH_WORDS = 8
 _REMEMBERED = 200_000
@@ -131,25 +130,14 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "signature long, set_key long")
 
 
-def _key_map(keys: DataFrame) -> np.ndarray:
-    """A bit for each slot that one of the keys falls in; its size is fixed."""
-    slots = keys.select(F.pmod("set_key", F.lit(MAP_BITS)).alias("slot"))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))"))
-    rows = slots.groupBy(F.expr("slot div 32").alias("word")).agg(bits.alias("bits")).collect()
-    words = np.zeros(MAP_BITS // 32, np.int64)
-    words[[r["word"] for r in rows]] = [r["bits"] for r in rows]
-    return words
-
-
 def _candidate_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     """(set_key, shingles) of the sets that take part in a comparison, and of a few others."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_key_map(keys))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_map(keys))
 
     def run(batches):
         seen: set[int] = set()
         for _, sets, keys in _sets(batches, width):
-            slots = keys % MAP_BITS
-            hit = (wanted.value[slots // 32] >> (slots % 32)) & 1 == 1
+            hit = may_be_in(wanted.value, keys)
             for key, elements in _once(keys[hit], [x for x, h in zip(sets, hit, strict=True) if h], seen):
                 row = pa.array([elements.view(np.int64)], pa.list_(pa.int64()))
                 yield pa.record_batch([pa.array([key]), row], ["set_key", "shingles"])

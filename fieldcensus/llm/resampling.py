@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcensus.llm.keymap import key_map, may_be_in
 from fieldcensus.llm.words import WordHashes, ngrams, slices, words_of
 from fieldcensus.scratch import stored
 
@@ -26,25 +27,37 @@ def _slots(text: str | None, hashes: WordHashes) -> np.ndarray:
     return (np.concatenate(runs) % np.uint64(SLOTS)).astype(np.int64) if runs else np.zeros(0, np.int64)
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """For each slot the log of its frequency in target texts over that in all; ``docs`` is (text, is_target)."""
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How often each slot occurs in all texts, and one more."""
 
     def run(batches):
-        counts, hashes = np.zeros((2, SLOTS), np.int64), WordHashes()
+        counts, hashes = np.zeros(SLOTS, np.int64), WordHashes()
         for batch in slices(batches):
-            for text, target in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = np.bincount(_slots(text, hashes), minlength=SLOTS)
-                counts[0] += found
-                if target:
-                    counts[1] += found
-        yield pa.record_batch([pa.array(np.arange(SLOTS)), pa.array(counts[0]), pa.array(counts[1])], ["slot", "n", "n_target"])
+            for text in batch.column(0).to_pylist():
+                np.add.at(counts, _slots(text, hashes), 1)
+        yield pa.record_batch([pa.array(np.arange(SLOTS)), pa.array(counts)], ["slot", "n"])
 
-    sums = docs.mapInArrow(run, "slot long, n long, n_target long").groupBy("slot").agg(F.sum("n"), F.sum("n_target")).collect()
-    counts = np.ones((2, SLOTS))
-    for slot, n, n_target in sums:
-        counts[:, slot] += n, n_target
-    shares = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return shares[1] - shares[0]
+    counts = np.ones(SLOTS)
+    for slot, n in texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        counts[slot] += n
+    return counts
+
+
+def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+    """For each slot the log of its frequency in target texts over that in all.
+
+    ``docs`` is (id, text), ``targets`` (id). Only texts that may be targets are moved.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(key_map(targets.select(F.xxhash64("id"))))
+
+    def run(batches):
+        for batch in slices(batches):
+            hit = may_be_in(wanted.value, batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["id", "text"]).filter(pa.array(hit))
+
+    likely = docs.select("id", "text", F.xxhash64("id")).mapInArrow(run, docs.schema)
+    of_all, of_target = _slot_counts(docs.select("text")), _slot_counts(likely.join(targets, "id", "left_semi").select("text"))
+    return np.log(of_target / of_target.sum()) - np.log(of_all / of_all.sum())
 
 
 def top_k(df: DataFrame, value: str, tie: str, k: int) -> DataFrame:
@@ -81,8 +94,8 @@ def resample(docs: DataFrame, targets: DataFrame, k: int, seed: int = 0, id_col:
     id are drawn together. With no targets all slots weigh nearly alike.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    marked = targets.select(F.col(f"`{id_col}`").alias("id"), F.lit(True).alias("is_target")).distinct()
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios(docs.join(marked, "id", "left").select("text", "is_target")))
+    targets = targets.select(F.col(f"`{id_col}`").alias("id"))
+    shared = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, targets))
 
     def run(batches):
         hashes = WordHashes()
