@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcensus.scratch import stored
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -28,7 +30,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
         # One more entry, null, stands for the page itself.
         F.explode(F.concat(F.array_distinct(F.transform(lines, _key)), F.array(F.lit(None).cast("long")))).alias("line"),
     )
-    counts = pages.distinct().groupBy("host", "line").agg(F.count("*").alias("pages"))
+    counts = stored(pages.distinct().groupBy("host", "line").agg(F.count("*").alias("pages")), "lines")
     totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
     common = counts.where((F.col("pages") >= least_pages) & F.col("line").isNotNull())
     common = common.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") > ratio * F.col("total"))
