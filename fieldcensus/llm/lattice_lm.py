@@ -7,7 +7,8 @@ from how often each piece is expected in all words of the training texts.
 
 A plain word model with additive smoothing is computed beside it. Its most frequent words,
 ``FREQUENT_WORDS`` at most, are sent to all tasks; the other words of a text are looked up
-by a join, so every count is exact however large the vocabulary grows.
+by a join, so every count is exact however large the vocabulary grows. Each different word
+of the corpus is scored once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import base64
 import math
 import os
 from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from fieldcensus.scratch import stored
 
 FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
-_REMEMBERED = 500_000
+_HELD_WORDS = 500_000
 #: The end of a text among the words, none of which is empty.
 END = b""
 
@@ -40,16 +41,15 @@ class PieceLattice:
     scores: dict[bytes, float]
     end: float
     longest: int = 0
-    known: dict[bytes, float] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=0)
 
     def edges(self, word: bytes) -> list[list[tuple[int, float]]]:
         """For each place in the word, the pieces that end there: (start, score)."""
-        scores, text = self.scores, b" " + word
+        score, text = self.scores.get, b" " + word
         return [
-            [(i, scores[text[i:j]]) for i in range(max(0, j - self.longest), j) if text[i:j] in scores]
+            [(i, s) for i in range(max(0, j - self.longest), j) if (s := score(text[i:j])) is not None]
             for j in range(1, len(text) + 1)
         ]
 
@@ -63,12 +63,7 @@ class PieceLattice:
 
     def score(self, word: bytes) -> float:
         """The log probability of one word."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= _REMEMBERED:
-                self.known.clear()
-            found = self.known[word] = self.forward(self.edges(word))[-1] if word else self.end
-        return found
+        return self.forward(self.edges(word))[-1] if word else self.end
 
     def expected(self, word: bytes, n: int, into: dict[bytes, float]) -> None:
         """Add how often each piece is expected in ``n`` occurrences of the word."""
@@ -92,7 +87,10 @@ def load_pieces(path: str | None = None) -> PieceLattice:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts, as bytes; the end of each text counts as an empty word."""
+    """(word, n): every word of a frame (text, training), as bytes, with its count in training texts.
+
+    The end of each text counts as an empty word.
+    """
 
     def rows(counts):
         return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
@@ -100,10 +98,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     def run(batches):
         counts: Counter = Counter()
         for batch in slices(batches):
-            for text in batch.column(0).to_pylist():
-                counts.update(words_of(text))
-                counts[END] += 1
-            if len(counts) >= _REMEMBERED:
+            for text, training in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = [*words_of(text), END]
+                counts.update(words if training else dict.fromkeys(words, 0))
+            if len(counts) >= _HELD_WORDS:
                 yield rows(counts)
                 counts.clear()
         yield rows(counts)
@@ -111,6 +109,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _with_scores(words: DataFrame, pieces: PieceLattice, below: float) -> DataFrame:
+    """The words (word, n) with their log10 probabilities: ``plain`` by the word model, ``cut`` by the pieces."""
+    shared = words.sparkSession.sparkContext.broadcast(pieces)
+
+    def run(batches):
+        for batch in batches:
+            scores = [shared.value.score(w) / math.log(10) for w in batch.column(0).to_pylist()]
+            yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "cut"])
+
+    plain = F.log10((F.col("n") + SMOOTHING) / below)
+    return words.mapInArrow(run, "word binary, n long, cut double").withColumn("plain", plain)
+
+
 def fit_pieces(words: DataFrame, pieces: PieceLattice) -> PieceLattice:
     """The pieces with scores re-estimated over all words of a table (word, n)."""
     shared = words.sparkSession.sparkContext.broadcast(pieces)
@@ -142,38 +153,40 @@ def score_texts(docs: DataFrame, training: Column, pieces: PieceLattice, text_co
     """
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     text = F.col(f"`{text_col}`").cast("string")
-    counts = stored(count_words(docs.where(training).select(text)), "word-counts")
-    n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    below = n + SMOOTHING * (distinct + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    logs = dict(zip(frequent["word"].to_pylist(), [math.log10((c + SMOOTHING) / below) for c in frequent["n"].to_pylist()], strict=True))
-    shared = docs.sparkSession.sparkContext.broadcast((fit_pieces(counts, pieces), logs))
+    counts = stored(count_words(docs.select(text, F.coalesce(training, F.lit(False)))), "word-counts")
+    seen = counts.where("n > 0")
+    n, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = stored(_with_scores(counts, fit_pieces(seen, pieces), n + SMOOTHING * (distinct + 1)), "words")
+    top = seen.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).agg(F.min("n")).first()[0] or 0
+    frequent = words.where(F.col("n") > top).toArrow()  # those of the last place stay out: their number has no bound
+    values = zip(frequent["plain"].to_pylist(), frequent["cut"].to_pylist(), strict=True)
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), values, strict=True)))
 
     kept = docs.drop(*added)
     rows = kept.select(F.struct(*[f"`{c}`" for c in kept.columns if c != text_col]).alias("row"), text.alias("text"))
     names = ["row", "n_tokens", "n_known", "base_score", "score", "words", "times"]
 
     def run(batches):
-        lattice, logs = shared.value
+        known = shared.value
         for batch in slices(batches):
             made = []
             for text in batch.column(1).to_pylist():
-                words = Counter(words_of(text))
-                words[END] = 1
-                rare = [w for w in words if w not in logs]
-                common = [(logs[w], k) for w, k in words.items() if w in logs]
-                score = math.fsum([lattice.score(w) * k for w, k in words.items()]) / math.log(10)
-                made.append((words.total(), sum([k for _, k in common]), math.fsum([x * k for x, k in common]), score, rare, [words[w] for w in rare]))
+                words = Counter([*words_of(text), END])
+                found = [(*known[w], k) for w, k in words.items() if w in known]
+                rare = {w: k for w, k in words.items() if w not in known}
+                sums = (sum([k for *_, k in found]), math.fsum([p * k for p, _, k in found]), math.fsum([c * k for _, c, k in found]))
+                made.append((words.total(), *sums, list(rare), list(rare.values())))
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
             yield pa.record_batch([batch.column(0), *map(pa.array, zip(*made, strict=True), kinds)], names)
 
     kind = rows.schema["row"].dataType.simpleString()
     schema = f"row {kind}, n_tokens long, n_known long, base_score double, score double, words array<binary>, times array<long>"
     scored = stored(rows.mapInArrow(run, schema).withColumn("key", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("key", F.explode(F.arrays_zip("words", "times")).alias("x")).select("key", "x.words", "x.times")
-    looked_up = rare.join(counts, rare.words == counts.word, "left").groupBy("key").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / below)).alias("more_score"),
+    rare = scored.select("key", F.explode(F.arrays_zip("words", "times")).alias("x")).select("key", F.col("x.words").alias("word"), "x.times")
+    looked_up = rare.join(words, "word").groupBy("key").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("times") * F.col("plain")).alias("more_plain"),
+        F.sum(F.col("times") * F.col("cut")).alias("more_cut"),
     )
     whole = scored.drop("words", "times").join(looked_up, "key", "left")
     return whole.select(
@@ -181,8 +194,8 @@ def score_texts(docs: DataFrame, training: Column, pieces: PieceLattice, text_co
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("more_plain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_cut", F.lit(0.0))).alias("score"),
     )
 
 
