@@ -103,7 +103,7 @@ def flat_witness_records(window: DataFrame, fields: Sequence[T.StructField]) ->
         "i int, name string, DATA_TYPE string",
     )
     # One row per column of the schema on both sides.
-    return F.broadcast(names).join(firsts, "i", "left").select(
+    return names.join(firsts, "i", "left").select(
         "name",
         F.lit("").alias("parent"),
         F.coalesce(F.col("v"), F.lit("")).alias("SAMPLE_DATA"),

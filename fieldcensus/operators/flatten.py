@@ -89,8 +89,7 @@ def _element_records(dt: T.ArrayType, arr: Column, name: Text, own: Text, types:
                     )
                 )
     elif isinstance(et, T.MapType):
-        merged = F.when(first.isNotNull(), merge_maps(arr, et))
-        out.extend(map_key_records(et, merged, name, own, types))
+        out.extend(map_key_records(et, merge_maps(arr, et), name, own, types))
     return out
 
 

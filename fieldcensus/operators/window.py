@@ -19,14 +19,10 @@ def scan_window(
 
     ``None`` keeps every row. The bound is an ordered top-N, so the answer is
     repeatable however the input is split: each task keeps at most N rows and
-    only those are merged. In file order a row at position N or later in its
-    file can never be among the first N, so such rows are dropped before the
-    top-N, inside the scan stage.
+    only those are merged.
     """
     if records_to_scan is not None and records_to_scan < 0:
         raise ValueError("records_to_scan must be null or at least 0")
-    if records_to_scan is not None and not order_by and has_row_index(df):
-        df = df.where(F.col("_metadata.row_index") < F.lit(records_to_scan))
     framed = with_scan_order(df, order_by)
     if records_to_scan is None:
         return framed
@@ -35,6 +31,17 @@ def scan_window(
     return framed.orderBy(ORDER_COL).limit(records_to_scan)
 
 
+def leading_rows(df: DataFrame, records_to_scan: int | None) -> DataFrame:
+    """Rows that may be among the first N of files just opened, dropped inside the scan.
+
+    Only for a frame that is whole files as read: in file order, a row at position N or
+    later in its file cannot be among the first N. After a filter it could be.
+    """
+    if records_to_scan is None or not has_row_index(df):
+        return df
+    return df.where(F.col("_metadata.row_index") < F.lit(records_to_scan))
+
+
 def bounded_scan(
     df: DataFrame,
     records_to_scan: int | None,

@@ -4,8 +4,8 @@ A run keeps its progress in a work folder: each source listing (a *slot*, so a
 source listed twice has two) is inventoried and written as its own Parquet
 table in a fresh folder, then a one-row status table naming that folder is
 written. A slot counts as done only once its status exists, so a stopped run
-restarted on the same work folder skips finished slots, redoes a half-finished
-one in a new folder (the abandoned attempt is left as it is, never read) and
+restarted on the same work folder skips finished slots, tries failed ones again,
+redoes a half-finished one in a new folder (the abandoned attempt is left as it is, never read) and
 never mixes in rows of a slot that did not finish. Writing each source's inventory also
 materialises it once: errors surface inside that source's isolation, and the
 final union and report read small finished tables instead of re-running scans.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import posixpath
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
@@ -54,6 +55,7 @@ STATUS_SCHEMA = T.StructType(
         T.StructField("fields", T.LongType()),
         T.StructField("message", T.StringType()),
         T.StructField("result_path", T.StringType()),
+        T.StructField("recorded_at", T.LongType()),
     ]
 )
 
@@ -79,7 +81,7 @@ def inventory_source(
     check_file_type(entry.file_type)
     path = resolve_path(entry.modelled_path, base_dir)
     df = read_source(spark, entry.file_type, path)
-    df = leading_files(spark, entry.file_type, df, entry.records_to_scan)
+    df = leading_files(spark, entry.file_type, df, entry.records_to_scan, path)
     return inventory_dataframe(
         df, rules, tags_of(entry), entry.records_to_scan, types=types, scope=scope
     )
@@ -104,12 +106,13 @@ def _attempt_path(work_dir: str, kind: str, slot: int) -> str:
     return posixpath.join(work_dir, kind, f"s{slot:05d}-{uuid.uuid4().hex}")
 
 
-def _finished_slots(spark: SparkSession, work_dir: str) -> dict[int, dict]:
+def _latest_statuses(spark: SparkSession, work_dir: str) -> dict[int, dict]:
+    """The newest status of every slot that has one."""
     try:
         rows = spark.read.schema(STATUS_SCHEMA).parquet(posixpath.join(work_dir, "status", "*")).collect()
     except AnalysisException:
         return {}
-    return {r["slot"]: r.asDict() for r in rows}
+    return {r["slot"]: r.asDict() for r in sorted(rows, key=lambda r: r["recorded_at"])}
 
 
 def _classify_failure(e: Exception) -> str:
@@ -118,11 +121,6 @@ def _classify_failure(e: Exception) -> str:
     return "unreadable"
 
 
-def _first_line(e: Exception) -> str:
-    text = str(e).strip().splitlines()
-    return text[0][:500] if text else type(e).__name__
-
-
 def run_inventory_job(
     spark: SparkSession,
     job: JobConfig,
@@ -151,14 +149,14 @@ def run_inventory_job(
     if strict:
         validate_entries(entries)
     work_dir = work_dir or new_work_dir(spark, job.job_name)
-    done = _finished_slots(spark, work_dir)
+    done = {slot for slot, r in _latest_statuses(spark, work_dir).items() if r["status"] == "ok"}
     pending = [(slot, entry) for slot, entry in enumerate(entries) if slot not in done]
 
     def run(slot: int, entry: SourceEntry) -> None:
         status, fields, message, result = _run_slot(
             spark, job, entry, slot, base_dir, work_dir, types, scope
         )
-        row = (slot, entry.source_id, entry.modelled_path, status, fields, message, result)
+        row = (slot, entry.source_id, entry.modelled_path, status, fields, message, result, time.time_ns())
         spark.createDataFrame([row], STATUS_SCHEMA).coalesce(1).write.parquet(
             _attempt_path(work_dir, "status", slot)
         )
@@ -179,7 +177,7 @@ def run_inventory_job(
                     nxt = next(todo, None)
                     if nxt is not None:
                         running[pool.submit(run, *nxt)] = nxt
-    return collect_run(spark, work_dir, job, report_root, len(entries))
+    return collect_run(spark, work_dir, job, report_root, len(entries), single_file=scope == "witness")
 
 
 def _run_slot(
@@ -199,7 +197,7 @@ def _run_slot(
         inv = inventory_source(spark, entry, job.rules, base_dir, types, scope)
         inv.write.parquet(out)
     except Exception as e:
-        return _classify_failure(e), 0, _first_line(e), None
+        return _classify_failure(e), 0, str(e).strip() or type(e).__name__, None
     fields = spark.read.schema(INVENTORY_SCHEMA).parquet(out).count()
     return "ok", fields, "inventoried", out
 
@@ -210,10 +208,10 @@ def collect_run(
     job: JobConfig,
     report_root: str | None,
     slots: int,
+    single_file: bool = True,
 ) -> JobRun:
     """Union the finished slots of a run and, given ``report_root``, write the report."""
-    status = spark.read.schema(STATUS_SCHEMA).parquet(posixpath.join(work_dir, "status", "*"))
-    finished = _finished_slots(spark, work_dir)
+    finished = _latest_statuses(spark, work_dir)
     missing = [s for s in range(slots) if s not in finished]
     if missing:
         raise RuntimeError(f"run in {work_dir} has unfinished slots {missing}")
@@ -224,6 +222,7 @@ def collect_run(
         inventory = spark.createDataFrame([], INVENTORY_SCHEMA)
     report = report_columns(inventory)
     if report_root is not None:
-        write_report(report, resolve_path(job.output_path, report_root), job.delimiter, replace=True)
-    status = status.dropDuplicates(["slot"]).drop("slot", "result_path")
+        write_report(report, resolve_path(job.output_path, report_root), job.delimiter, single_file)
+    status = spark.createDataFrame([finished[s] for s in sorted(finished)], STATUS_SCHEMA)
+    status = status.drop("slot", "result_path", "recorded_at")
     return JobRun(inventory, status, report, work_dir)

@@ -31,7 +31,7 @@ from fieldcensus.operators.discovery import (
     map_key_count_approx,
     map_key_discovery,
 )
-from fieldcensus.operators.window import bounded_scan
+from fieldcensus.operators.window import bounded_scan, leading_rows
 from fieldcensus.plans.inventory import LineageTags, inventory_dataframe
 from fieldcensus.plans.job import (
     JobRun,
@@ -91,8 +91,9 @@ def table_path(lake: str, name: str) -> str:
     return posixpath.join(lake, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(lake, name))
+def read_table(spark: SparkSession, lake: str, name: str, leading: int | None = None) -> DataFrame:
+    """A table of the lake, or what may be among its first ``leading`` rows."""
+    return leading_rows(spark.read.parquet(table_path(lake, name)), leading)
 
 
 def jobs_table(spark: SparkSession, lake: str) -> DataFrame:
@@ -193,7 +194,7 @@ def itinerary_catalog(spark: SparkSession, lake: str) -> DataFrame:
 
 def wide_profile_core_fields(spark: SparkSession, lake: str) -> DataFrame:
     """Core-type columns of wide_profiles with their witnesses; other types give no row."""
-    recs = witness_records(read_table(spark, lake, "wide_profiles"), 100, types="core")
+    recs = witness_records(read_table(spark, lake, "wide_profiles", 100), 100, types="core")
     return recs.select("name", "SAMPLE_DATA", "DATA_TYPE")
 
 
@@ -255,13 +256,13 @@ def booking_report_columns(spark: SparkSession, lake: str) -> DataFrame:
 
 def booking_source_elements(spark: SparkSession, lake: str) -> DataFrame:
     """Each distinct inventory path of booking_messages with its SOURCE_ELEMENT."""
-    names = witness_records(read_table(spark, lake, "booking_messages"), 100).select("name").distinct()
+    names = witness_records(read_table(spark, lake, "booking_messages", 100), 100).select("name").distinct()
     return names.select("name", source_element("name").alias("SOURCE_ELEMENT"))
 
 
 def booking_attribute_names(spark: SparkSession, lake: str) -> DataFrame:
     """Each distinct inventory path of booking_messages with its ATTRIBUTE."""
-    names = witness_records(read_table(spark, lake, "booking_messages"), 100).select("name").distinct()
+    names = witness_records(read_table(spark, lake, "booking_messages", 100), 100).select("name").distinct()
     return names.select("name", attribute_name("name").alias("ATTRIBUTE"))
 
 
@@ -310,7 +311,7 @@ def union_of_sources(spark: SparkSession, lake: str) -> DataFrame:
 
 def turnaround_window(spark: SparkSession, lake: str) -> DataFrame:
     """The first 100 rows of turnaround_events in file order, all columns."""
-    return bounded_scan(read_table(spark, lake, "turnaround_events"), 100)
+    return bounded_scan(read_table(spark, lake, "turnaround_events", 100), 100)
 
 
 def booking_first_non_null(spark: SparkSession, lake: str) -> DataFrame:
@@ -361,7 +362,7 @@ def job_keyword_rows(spark: SparkSession, lake: str) -> DataFrame:
 
 def _lake_names(spark: SparkSession, lake: str, with_types: bool = False) -> DataFrame:
     cols = ["name", "DATA_TYPE"] if with_types else ["name"]
-    parts = [witness_records(read_table(spark, lake, t), 100).select(*cols) for t in LAKE_TABLES]
+    parts = [witness_records(read_table(spark, lake, t, 100), 100).select(*cols) for t in LAKE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -533,7 +534,7 @@ def booking_stream_inventory(spark: SparkSession, lake: str) -> DataFrame:
     keeper = StreamingInventory(
         spark, scratch_dir(spark, "streams"), job_rules(spark, lake, NIGHTLY), tags_of(entry)
     )
-    stream = file_stream(spark, lake, schema, pattern="booking_messages.parquet")
+    stream = file_stream(spark, table_path(lake, "booking_messages"), schema)
     keeper.start(stream).awaitTermination()
     return keeper.inventory()
 
@@ -541,7 +542,7 @@ def booking_stream_inventory(spark: SparkSession, lake: str) -> DataFrame:
 def booking_stream_extras_keys(spark: SparkSession, lake: str) -> DataFrame:
     """Keys of booking_messages.extras tracked over a stream: first and last msgTs, distinct messages."""
     schema = read_table(spark, lake, "booking_messages").schema
-    stream = file_stream(spark, lake, schema, pattern="booking_messages.parquet")
+    stream = file_stream(spark, table_path(lake, "booking_messages"), schema)
     tracker = MapKeyTracker(spark, scratch_dir(spark, "streams"))
     tracker.start(map_key_activity(stream, "extras", "msg_id", "msgTs")).awaitTermination()
     return tracker.result()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcensus.plans.inventory import INVENTORY_COLUMNS, INVENTORY_SCHEMA, LABEL_COLUMNS
+from fieldcensus.versions import current_version, literal_path, new_version
 
 
 def union_inventories(spark: SparkSession, inventories: Sequence[DataFrame]) -> DataFrame:
@@ -50,3 +51,25 @@ def refresh_sources(
     cond = [stored[c].eqNullSafe(keys[c]) for c in LABEL_COLUMNS]
     kept = stored.join(F.broadcast(keys), reduce(lambda a, b: a & b, cond), "left_anti")
     return union_inventories(spark, [kept, *[inv for _, inv in fresh]])
+
+
+def read_stored_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """The stored inventory at ``path``, as last written or refreshed."""
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(literal_path(current_version(spark, path)))
+
+
+def store_inventory(inventory: DataFrame, path: str) -> None:
+    """Write an inventory as the current one at ``path``."""
+    inventory.select(*INVENTORY_COLUMNS).write.parquet(new_version(path))
+
+
+def refresh_stored_inventory(
+    spark: SparkSession, path: str, fresh: Sequence[tuple[tuple[str | None, ...], DataFrame]]
+) -> DataFrame:
+    """Replace the refreshed sources' rows in the stored inventory at ``path`` and return it.
+
+    ``fresh`` is as for ``refresh_sources``. Readers see the old inventory until the new
+    one is complete. Refreshing again with the same rows gives the same inventory.
+    """
+    store_inventory(refresh_sources(spark, read_stored_inventory(spark, path), fresh), path)
+    return read_stored_inventory(spark, path)

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcensus.operators.window import leading_rows
+from fieldcensus.versions import literal_path
+
 VALID_FILE_TYPES = ("avro", "parquet")
 
 # Spark's built-in Avro source, addressed by class name so it resolves even when
@@ -60,11 +64,11 @@ def read_source(spark: SparkSession, file_type: str, path: str) -> DataFrame:
     """Read a dataset by its declared format; a missing path raises AnalysisException."""
     check_file_type(file_type)
     if file_type == "parquet":
-        return spark.read.parquet(path)
+        return spark.read.parquet(literal_path(path))
     last: AnalysisException | None = None
     for fmt in AVRO_FORMATS:
         try:
-            return spark.read.format(fmt).load(path)
+            return spark.read.format(fmt).load(literal_path(path))
         except AnalysisException as e:
             if not _avro_not_registered(e):
                 raise
@@ -88,36 +92,25 @@ def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     raise last
 
 
-def _reader(spark: SparkSession, file_type: str, schema):
-    r = spark.read.schema(schema)
-    if file_type == "parquet":
-        return lambda files: r.parquet(*files)
-    fmt = AVRO_FORMATS[-1]
-    return lambda files: r.format(fmt).load(files)
-
+def leading_files(
+    spark: SparkSession, file_type: str, df: DataFrame, records_to_scan: int | None, path: str
+) -> DataFrame:
+    """Restrict a bounded scan to the leading rows of the leading files of the dataset at ``path``.
 
-def leading_files(spark: SparkSession, file_type: str, df: DataFrame, records_to_scan: int | None) -> DataFrame:
-    """Restrict a bounded scan to the leading files that can hold its first rows.
-
-    In file order the first N rows lie in the first files by path. Row counts of
-    growing prefixes of the sorted file list are taken (a footer read for
-    Parquet) until they cover N, so a bounded sample of a large folder reads a
-    few files instead of all of them. Tables with partition folders, a single
-    file, or no bound are returned unchanged.
+    ``df`` is the dataset as just read. In file order its first N rows lie in the first
+    files by path, also across partition folders. Row counts of growing prefixes of the
+    sorted file list are taken (a footer read for Parquet) until they cover N, so a
+    bounded sample of a large folder reads a few files instead of all of them.
     """
     if records_to_scan is None or records_to_scan <= 0:
         return df
-    files = sorted(df.inputFiles())
-    if len(files) <= 1:
-        return df
-    if len({posixpath.dirname(f) for f in files}) != 1:
-        return df
-    read = _reader(spark, file_type, df.schema)
-    k = 1
-    while k < len(files):
-        if read(files[:k]).count() >= records_to_scan:
-            break
-        k = min(len(files), k * 4)
-    if k >= len(files):
-        return df
-    return read(files[:k])
+    files = [literal_path(unquote(f)) for f in sorted(df.inputFiles())]
+
+    def read(count: int) -> DataFrame:
+        reader = spark.read.schema(df.schema).option("basePath", path)
+        return reader.format("parquet" if file_type == "parquet" else AVRO_FORMATS[-1]).load(files[:count])
+
+    count = 1
+    while count < len(files) and read(count).count() < records_to_scan:
+        count *= 4
+    return leading_rows(df if count >= len(files) else read(count), records_to_scan)

@@ -3,10 +3,8 @@
 The file has a header, every value in double quotes (a quote inside a value is
 doubled), the job's delimiter, and keeps leading and trailing white space, so
 it reads back to exactly the rows written. Rows are sorted by the source
-labels, then path, then type. The report holds one row per field, not per
-record, so it is gathered into a single task for the single output file. A
-report replaces only a report this process wrote in the same folder; anything
-else found there is left alone.
+labels, then path, then type. A report of witnesses holds one row per field, not
+per record, so it is gathered into a single task for the single output file.
 
 Samples are raw values and may themselves be personal data: treat the report
 with the same care as the sources.
@@ -14,11 +12,12 @@ with the same care as the sources.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldcensus.versions import current_version, literal_path, new_version
+
 REPORT_COLUMNS = (
     "SATELLITE_TABLE",
     "MESSAGE_TYPE",
@@ -61,44 +60,24 @@ def _csv_options(delimiter: str) -> dict[str, str]:
     }
 
 
-# Report folders written by this process; only these may be replaced.
-_WRITTEN: set[str] = set()
-
-
-class ReportExists(RuntimeError):
-    """The report folder already holds something this process did not write."""
-
+def write_report(report: DataFrame, path: str, delimiter: str, single_file: bool = True) -> None:
+    """Write the report in the folder ``path``, in place of any earlier one there.
 
-def write_report(report: DataFrame, path: str, delimiter: str, replace: bool = False) -> None:
-    """Write the report as one CSV data file in the folder ``path``.
-
-    With ``replace`` a report this process wrote earlier at ``path`` is replaced;
-    a folder written by anything else is never removed: writing there raises
-    ``ReportExists``, and the caller picks a new folder.
+    The report is a new version in that folder; ``read_report`` takes the newest, and
+    what else lies in the folder is left alone. With ``single_file`` it is one CSV file;
+    otherwise several sorted ones, for reports that grow with the data.
     """
-    mode = "overwrite" if replace and path in _WRITTEN else "errorifexists"
-    writer = (
-        report.select(*REPORT_COLUMNS)
-        .repartition(1)
-        .sortWithinPartitions(*REPORT_SORT)
-        .write.mode(mode)
-        .options(**_csv_options(delimiter))
-    )
-    try:
-        writer.csv(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_ALREADY_EXISTS":
-            raise ReportExists(f"{path} already exists and was not written by this run") from e
-        raise
-    _WRITTEN.add(path)
+    rows = report.select(*REPORT_COLUMNS)
+    rows = rows.repartition(1) if single_file else rows.repartitionByRange(*REPORT_SORT)
+    rows.sortWithinPartitions(*REPORT_SORT).write.options(**_csv_options(delimiter)).csv(new_version(path))
 
 
 def read_report(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """Read a written report back; empty values come back as empty text."""
+    """Read the newest report in a folder back; empty values come back as empty text."""
     df = (
         spark.read.schema(REPORT_SCHEMA)
         .options(**_csv_options(delimiter))
         .option("multiLine", "true")
-        .csv(path)
+        .csv(literal_path(current_version(spark, path)))
     )
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REPORT_COLUMNS])

@@ -9,10 +9,9 @@ same state again instead of counting anything twice. Progress lives in the
 stream's checkpoint, so a restart resumes with the files not yet seen.
 
 State layout under ``state_dir``: every attempt at a batch writes the merged
-partials to a fresh ``state/b<batch>-<id>`` folder and then a one-row pointer
-``done/b<batch>-<id>`` naming it; the newest pointer is the current state.
-Nothing is ever overwritten or removed, so a replayed batch simply adds a
-newer, identical version.
+partials to a fresh ``state/b<batch>-<id>`` folder; the last one by name is the
+current state, found by listing. Nothing is ever overwritten or removed, so a
+replayed batch simply adds an identical version.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,27 +27,28 @@ from fieldcensus.functions.keywords import KeywordRules
 from fieldcensus.operators.catalog import finish_partials, merge_partials, table_partials
 from fieldcensus.operators.order import ORDER_COL
 from fieldcensus.plans.inventory import LineageTags, tag_and_classify
-
-POINTER_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("state_path", T.StringType())]
-)
+from fieldcensus.versions import literal_path, newest_folder
 
 
 def file_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: T.StructType,
-    file_type: str = "parquet",
     pattern: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
-    """A stream of a folder's files, each row carrying its file-order key."""
-    reader = spark.readStream.schema(schema).format(file_type)
+    """A stream of the Parquet files of a table, each row carrying its file-order key.
+
+    The table is a folder or a single file. Streams take a single file only where a
+    pattern names it, so the path's last letter is given as one.
+    """
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(schema).format("parquet")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(folder)
+    stream = reader.load(f"{literal_path(path[:-1])}[{path[-1]}]")
     return stream.withColumn(
         ORDER_COL,
         F.struct(
@@ -76,23 +75,15 @@ class StreamingInventory:
         self.tags = tags
         self.types = types
 
-    def _pointers(self) -> list:
-        try:
-            return self.spark.read.schema(POINTER_SCHEMA).parquet(
-                posixpath.join(self.state_dir, "done", "*")
-            ).collect()
-        except AnalysisException:
-            return []
-
     def _latest_before(self, batch_id: int | None) -> str | None:
-        rows = [r for r in self._pointers() if batch_id is None or r["batch_id"] < batch_id]
-        if not rows:
-            return None
-        return max(rows, key=lambda r: r["batch_id"])["state_path"]
+        """The state after the last batch (before ``batch_id``), found by listing folder names."""
+        before = None if batch_id is None else f"b{batch_id:010d}"
+        name = newest_folder(self.spark, posixpath.join(self.state_dir, "state"), before)
+        return None if name is None else posixpath.join(self.state_dir, "state", name)
 
     def latest_batch(self) -> int | None:
-        rows = self._pointers()
-        return max(r["batch_id"] for r in rows) if rows else None
+        path = self._latest_before(None)
+        return None if path is None else int(posixpath.basename(path)[1:11])
 
     def state(self) -> DataFrame | None:
         path = self._latest_before(None)
@@ -114,9 +105,6 @@ class StreamingInventory:
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
         state_path = posixpath.join(self.state_dir, "state", tag)
         merge_partials(partials).write.parquet(state_path)
-        self.spark.createDataFrame([(batch_id, state_path)], POINTER_SCHEMA).coalesce(1).write.parquet(
-            posixpath.join(self.state_dir, "done", tag)
-        )
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True):
         """Start the stream; progress is kept at ``checkpoint`` (default: under the state)."""

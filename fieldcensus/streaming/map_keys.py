@@ -7,8 +7,8 @@ store before the per-key aggregate, so late or replayed rows never inflate the
 count and no row is dropped for lateness. The running result is kept in
 complete mode and written to a table after each micro-batch; the checkpoint
 keeps the state, so a restart resumes without counting anything twice. Each
-batch's result goes to a fresh folder followed by a pointer naming it; nothing
-is overwritten or removed.
+batch's result goes to a fresh folder, the last one by name being current;
+nothing is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -16,14 +16,10 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-POINTER_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("result_path", T.StringType())]
-)
+from fieldcensus.versions import newest_folder
 
 
 def map_key_activity(stream: DataFrame, column: str, id_column: str, time_column: str) -> DataFrame:
@@ -55,9 +51,6 @@ class MapKeyTracker:
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex}"
         path = posixpath.join(self.state_dir, "result", tag)
         batch.write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], POINTER_SCHEMA).coalesce(1).write.parquet(
-            posixpath.join(self.state_dir, "done", tag)
-        )
 
     def start(self, activity: DataFrame, available_now: bool = True):
         writer = (
@@ -70,12 +63,8 @@ class MapKeyTracker:
 
     def result(self) -> DataFrame:
         """The latest complete result the stream has produced."""
-        try:
-            rows = self.spark.read.schema(POINTER_SCHEMA).parquet(
-                posixpath.join(self.state_dir, "done", "*")
-            ).collect()
-        except AnalysisException:
-            rows = []
-        if not rows:
+        folder = posixpath.join(self.state_dir, "result")
+        name = newest_folder(self.spark, folder)
+        if name is None:
             raise RuntimeError("no micro-batch has been processed yet")
-        return self.spark.read.parquet(max(rows, key=lambda r: r["batch_id"])["result_path"])
+        return self.spark.read.parquet(posixpath.join(folder, name))

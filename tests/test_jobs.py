@@ -2,18 +2,27 @@
 
 import glob
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldcensus.functions.keywords import KeywordRules
+from fieldcensus.operators.window import bounded_scan
 from fieldcensus.plans import lake_jobs
 from fieldcensus.plans.inventory import INVENTORY_COLUMNS
 from fieldcensus.plans.job import inventory_source, run_inventory_job
-from fieldcensus.plans.maintenance import refresh_sources, union_inventories
+from fieldcensus.plans.maintenance import (
+    read_stored_inventory,
+    refresh_sources,
+    refresh_stored_inventory,
+    store_inventory,
+    union_inventories,
+)
 from fieldcensus.sources.manifest import JobConfig, manifest_problems
-from fieldcensus.sources.readers import InvalidFileType, SourceEntry
-from fieldcensus.sources.report import REPORT_COLUMNS, read_report, report_columns, write_report
+from fieldcensus.sources.readers import InvalidFileType, SourceEntry, leading_files
+from fieldcensus.sources.report import REPORT_COLUMNS, REPORT_SCHEMA, read_report, report_columns, write_report
 
 RULES = KeywordRules.of("given,family", "name", "contact")
 
@@ -55,9 +64,10 @@ def test_report_round_trip_keeps_awkward_values(spark, scratch):
     inv = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in INVENTORY_COLUMNS))
     for delim in ["|", ",", ";", "\t"]:
         path = os.path.join(scratch, "report" + str(ord(delim)))
-        write_report(report_columns(inv), path, delim, replace=True)
-        write_report(report_columns(inv), path, delim, replace=True)  # replaces its own earlier report
-        data_files = [p for p in glob.glob(os.path.join(path, "*")) if not os.path.basename(p).startswith(("_", "."))]
+        write_report(report_columns(inv.limit(1)), path, delim)
+        write_report(report_columns(inv), path, delim)  # takes the place of the earlier report
+        newest = max(glob.glob(os.path.join(path, "*")))
+        data_files = [p for p in glob.glob(os.path.join(newest, "*")) if not os.path.basename(p).startswith(("_", "."))]
         assert len(data_files) == 1
         with open(data_files[0], encoding="utf-8") as f:
             header = f.readline().rstrip("\n")
@@ -66,17 +76,54 @@ def test_report_round_trip_keeps_awkward_values(spark, scratch):
         assert report_rows(back) == report_rows(report_columns(inv))
 
 
-def test_report_never_removes_a_folder_it_did_not_write(spark, scratch):
-    from fieldcensus.sources.report import ReportExists
-
-    path = os.path.join(scratch, "taken")
-    os.makedirs(path)
-    with open(os.path.join(path, "keep.txt"), "w") as f:
+def test_another_process_replaces_the_report(spark, lake, scratch):
+    """A later run, which remembers nothing of the first, rewrites the report and leaves other files alone."""
+    with open(os.path.join(scratch, "keep.txt"), "w") as f:
         f.write("not a report")
-    inv = spark.createDataFrame([], ", ".join(f"{c} string" for c in INVENTORY_COLUMNS))
-    with pytest.raises(ReportExists):
-        write_report(report_columns(inv), path, ",", replace=True)
-    assert os.listdir(path) == ["keep.txt"]
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from fieldcensus.sources.report import *\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "write_report(s.createDataFrame([('old',) * 9], REPORT_SCHEMA), sys.argv[1], ',')"
+    )
+    subprocess.run([sys.executable, "-c", code, scratch], check=True, capture_output=True)
+    assert [r[0] for r in read_report(spark, scratch, ",").collect()] == ["old"]
+    write_report(spark.createDataFrame([("new",) * 9], REPORT_SCHEMA), scratch, ",")
+    assert [r[0] for r in read_report(spark, scratch, ",").collect()] == ["new"]
+    assert "keep.txt" in os.listdir(scratch)
+
+
+def test_failed_source_is_tried_again_on_restart(spark, lake, scratch):
+    data = os.path.join(scratch, "my table [1]")  # appears after the first run
+    entries = [
+        SourceEntry("parquet", os.path.join(lake, "turnaround_events.parquet"), "OPS", "T", "GRND", 100, 1),
+        SourceEntry("parquet", data, "OPS", "T", "GRND", 10, 2),
+    ]
+    job, work = JobConfig("j", "out", "|", RULES), os.path.join(scratch, "work")
+    first = run_inventory_job(spark, job, entries, work_dir=work)
+    assert [r["status"] for r in first.status.collect()] == ["ok", "missing"]
+    spark.read.parquet(entries[0].modelled_path).repartition(3).write.parquet(data)
+    redone = []
+    again = run_inventory_job(spark, job, entries, work_dir=work, on_source_done=lambda slot, e: redone.append(slot))
+    assert [r["status"] for r in again.status.collect()] == ["ok", "ok"] and redone == [1]
+    assert again.inventory.where(F.col("MODELLED_PATH") == data).count() > 0
+
+
+def test_bounded_scan_of_a_partitioned_table_opens_the_leading_files(spark, scratch):
+    path = os.path.join(scratch, "by day")
+    spark.range(400).selectExpr("id", "id div 100 as day").repartition(1).write.partitionBy("day").parquet(path)
+    df = leading_files(spark, "parquet", spark.read.parquet(path), 50, path)
+    assert len(df.inputFiles()) == 1 and df.columns == ["id", "day"]
+    assert bounded_scan(df, 50).count() == 50
+
+
+def test_stored_inventory_is_refreshed_in_place(spark, lake, scratch):
+    entry = SourceEntry("parquet", "turnaround_events.parquet", "OPS", "Turnaround", "GRND", 10, 3)
+    store_inventory(inventory_source(spark, entry, RULES, lake), scratch)
+    fresh = inventory_source(spark, SourceEntry(**{**entry.__dict__, "records_to_scan": 1000}), RULES, lake)
+    key = ("OPS", "Turnaround", "turnaround_events.parquet", "GRND")
+    for _ in range(2):
+        refresh_stored_inventory(spark, scratch, [(key, fresh)])
+        assert sorted(map(tuple, read_stored_inventory(spark, scratch).collect())) == sorted(map(tuple, fresh.collect()))
 
 
 def test_resume_after_stop_equals_uninterrupted_run(spark, lake, scratch):
@@ -138,7 +185,7 @@ def test_leading_files_read_only_what_the_window_needs(spark, scratch):
     df = spark.range(0, 1000, numPartitions=10).selectExpr("id", "cast(id as string) AS s")
     df.write.parquet(folder)
     full = read_source(spark, "parquet", folder)
-    few = leading_files(spark, "parquet", full, 50)
+    few = leading_files(spark, "parquet", full, 50, folder)
     assert len(few.inputFiles()) < len(full.inputFiles())
     from fieldcensus.operators.catalog import witness_records
 

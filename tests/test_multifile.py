@@ -9,6 +9,7 @@ import pytest
 from fieldcensus.operators.catalog import witness_records
 from fieldcensus.operators.discovery import first_non_null, map_key_discovery
 from fieldcensus.operators.window import bounded_scan
+from fieldcensus.plans.inventory import field_records_of
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,12 @@ def test_witness_samples_across_files(spark, split_lake):
     for col in ("givenName", "seatNum", "bookingRef"):
         first = next((r[col] for r in window if r[col] is not None), None)
         assert got[(f".{col}", "StringType" if col != "seatNum" else "IntegerType")] == ("" if first is None else str(first))
+
+
+def test_window_of_a_filtered_table_is_full(spark, lake):
+    """Rows that pass a filter late in their file still count among the first."""
+    df = spark.read.parquet(os.path.join(lake, "booking_messages.parquet")).where("seatNum is not null")
+    assert bounded_scan(df, 100).count() == 100
+    for scope in ("witness", "table"):
+        samples = {r["name"]: r["SAMPLE_DATA"] for r in field_records_of(df, 100, scope=scope).collect()}
+        assert samples[".seatNum"] == str(df.first()["seatNum"])

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fieldcensus.functions.keywords import KeywordRules
 from fieldcensus.operators.catalog import schema_fields, table_records, witness_records
+from fieldcensus.operators.discovery import map_key_count_approx
 from fieldcensus.operators.window import bounded_scan
 from fieldcensus.plans.inventory import inventory_dataframe
 
@@ -214,3 +215,17 @@ def test_map_of_structs_in_table_scope(spark):
     }
     parents = {r["name"]: r["parent"] for r in table_records(df).collect()}
     assert parents[".m.k1"] == "m" and parents[".m.k1.a"] == "k1"
+
+
+def test_keys_after_a_leading_null_map_are_listed(spark):
+    df = spark.createDataFrame([([None, {"k": "v"}],)], "m array<map<string,string>>")
+    assert [(r["name"], r["SAMPLE_DATA"]) for r in witness_records(df).collect()] == [(".m", ""), (".m.k", "v")]
+    only_null = spark.createDataFrame([([None, None],)], "m array<map<string,string>>")
+    assert [r["name"] for r in witness_records(only_null).collect()] == [".m"]
+
+
+def test_estimated_key_counts_are_close(spark, lake):
+    df = spark.read.parquet(f"{lake}/booking_messages.parquet").select("extras")
+    exact = len({k for r in df.collect() for k in (r["extras"] or {})})
+    [found] = map_key_count_approx(df).collect()
+    assert abs(found["approx_keys"] - exact) <= 0.05 * exact

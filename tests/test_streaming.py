@@ -33,7 +33,7 @@ def test_stream_inventory_equals_table_scope(spark, lake, scratch):
     src = os.path.join(scratch, "src")
     schema = _split_copy(spark, lake, src)
     keeper = StreamingInventory(spark, os.path.join(scratch, "state"), RULES, TAGS)
-    keeper.start(file_stream(spark, src, schema, pattern="part-*.parquet")).awaitTermination()
+    keeper.start(file_stream(spark, src, schema, pattern="part-*.parquet", max_files_per_trigger=2)).awaitTermination()
     streamed = sorted(map(tuple, keeper.inventory().collect()))
     batch = inventory_dataframe(spark.read.parquet(src), RULES, TAGS, None, scope="table")
     assert streamed == sorted(map(tuple, batch.collect()))
@@ -42,7 +42,7 @@ def test_stream_inventory_equals_table_scope(spark, lake, scratch):
     )
     assert streamed == sorted(map(tuple, whole.collect()))
     # A restart from saved progress finds nothing new and changes nothing.
-    keeper.start(file_stream(spark, src, schema, pattern="part-*.parquet")).awaitTermination()
+    keeper.start(file_stream(spark, src, schema, pattern="part-*.parquet", max_files_per_trigger=2)).awaitTermination()
     assert sorted(map(tuple, keeper.inventory().collect())) == streamed
 
 
@@ -50,7 +50,7 @@ def test_map_key_tracking_equals_batch(spark, lake, scratch):
     src = os.path.join(scratch, "src")
     schema = _split_copy(spark, lake, src, parts=3)
     tracker = MapKeyTracker(spark, os.path.join(scratch, "keys"))
-    stream = file_stream(spark, src, schema, pattern="part-*.parquet")
+    stream = file_stream(spark, src, schema, pattern="part-*.parquet", max_files_per_trigger=2)
     tracker.start(map_key_activity(stream, "extras", "msg_id", "msgTs")).awaitTermination()
     got = sorted(map(tuple, tracker.result().collect()))
     bm = spark.read.parquet(os.path.join(lake, "booking_messages.parquet"))
@@ -60,7 +60,7 @@ def test_map_key_tracking_equals_batch(spark, lake, scratch):
         .agg(F.min("msgTs"), F.max("msgTs"), F.countDistinct("msg_id"))
     )
     assert got == sorted(map(tuple, expected.collect()))
-    tracker.start(map_key_activity(file_stream(spark, src, schema, pattern="part-*.parquet"), "extras", "msg_id", "msgTs")).awaitTermination()
+    tracker.start(map_key_activity(file_stream(spark, src, schema, pattern="part-*.parquet", max_files_per_trigger=2), "extras", "msg_id", "msgTs")).awaitTermination()
     assert sorted(map(tuple, tracker.result().collect())) == got
 
 
