@@ -65,14 +65,15 @@ def nearest_neighbours(
     Candidates are all rows of ``vectors`` but those with the query's own id. Equal scores
     go to the smaller id. With fewer candidates than k, all are returned. Vectors that are
     null, empty, zero, or hold a null or non-finite component take no part, nor do null
-    ids; vectors of different lengths do not meet. Of rows repeated with one id, the largest
-    counts. Other columns are not read.
+    ids; vectors of different lengths do not meet. Of rows repeated with one id, only the
+    one whose vector is last in order counts. Other columns are not read.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         df = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return df.where("id is not null and v is not null").where(finite & F.exists("v", lambda x: x != 0)).withColumn("size", F.size("v"))
+        df = df.where("id is not null and v is not null").where(finite & F.exists("v", lambda x: x != 0))
+        return df.groupBy("id").agg(F.max("v").alias("v")).withColumn("size", F.size("v"))
 
     def blocks(df: DataFrame, length: int) -> tuple[DataFrame, int]:
         count = max(1, -(-df.count() // length))
