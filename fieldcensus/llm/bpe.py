@@ -145,7 +145,8 @@ def decode_documents(tokens: DataFrame, codec: BytePairCodec, ids_col: str = "to
     shared = tokens.sparkSession.sparkContext.broadcast(codec)
 
     def build(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.as_py() or []) for x in ids], pa.string())
+        ends, values = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([shared.value.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return _with_column(tokens, ids_col, text_col, "string", build)
 
