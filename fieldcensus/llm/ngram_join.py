@@ -12,7 +12,8 @@ small for groups take a single group of k + 3 parts and enumerate three of them.
 Sets that share a signature are only candidates. Each set has a sketch, a row of bits
 that say of how many shingles, odd or even, fall in each slot. Two sets differ in at
 least as many shingles as their sketches differ in bits, which rules out most pairs that
-share a long passage and little else. The shingles of the other pairs are compared.
+share a long passage and little else. Short sketches of one length are compared first, then
+outlines, whose length grows with the set. The shingles of the other pairs are compared.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from fieldcensus.scratch import stored
 BAND_RATIO = 1.25
 #: 64-bit words of a set's sketch.
 SKETCH_WORDS = 8
+#: A pair of sets is left out where it also shares one of so many signatures before.
+SIGNATURES_BEFORE = 8
 _REMEMBERED = 200_000
 
 
@@ -100,11 +103,16 @@ def _once(keys: np.ndarray, sets: list[np.ndarray], seen: set[int]) -> Iterator[
             yield key, elements
 
 
-def _sketch(elements: np.ndarray) -> np.ndarray:
-    odd = np.bincount((elements >> np.uint64(44)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+def _sketch(elements: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    odd = np.bincount((elements >> np.uint64(24)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _outline(elements: np.ndarray) -> np.ndarray:
+    """A sketch of four to eight bits a shingle; its length is a power of two."""
+    return _sketch(elements, 1 << (len(elements) // 16).bit_length())
+
+
 def _digests(docs: DataFrame, width: int) -> DataFrame:
     def run(batches):
         for batch, sets, keys in _sets(batches, width):
@@ -131,7 +139,7 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """(set_key, shingles) of the sets that take part in a comparison, and of a few others."""
+    """(set_key, n, outline, shingles) of the sets that take part in a comparison, and of a few others."""
     wanted = docs.sparkSession.sparkContext.broadcast(key_map(keys))
 
     def run(batches):
@@ -139,22 +147,44 @@ def _candidate_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
         for _, sets, keys in _sets(batches, width):
             hit = may_be_in(wanted.value, keys)
             for key, elements in _once(keys[hit], [x for x, h in zip(sets, hit, strict=True) if h], seen):
-                row = pa.array([elements.view(np.int64)], pa.list_(pa.int64()))
-                yield pa.record_batch([pa.array([key]), row], ["set_key", "shingles"])
+                lists = [pa.array([x], pa.list_(pa.int64())) for x in (_outline(elements), elements.view(np.int64))]
+                yield pa.record_batch([pa.array([key]), pa.array([len(elements)]), *lists], names)
+
+    names = ["set_key", "n", "outline", "shingles"]
+    found = docs.mapInArrow(run, "set_key long, n long, outline array<long>, shingles array<long>")
+    return found.groupBy("set_key").agg(*[F.first(x).alias(x) for x in names[1:]])
+
 
-    return docs.mapInArrow(run, "set_key long, shingles array<long>").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+def _few(differences: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether linked sets of n_a and n_b shingles can have so many differences."""
+    return (100 + percent) * differences <= (100 - percent) * (n_a + n_b)
 
 
 def _may_link(percent: int) -> Column:
     """Whether the sizes and sketches of sets a and b leave room for a link."""
     n_a, n_b = F.col("about_a.n"), F.col("about_b.n")
     bits = [F.bit_count(F.col("about_a.sketch")[i].bitwiseXOR(F.col("about_b.sketch")[i])) for i in range(SKETCH_WORDS)]
-    few = (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (n_a + n_b)
-    return few & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+    return _few(sum(bits[1:], bits[0]), n_a, n_b, percent) & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+
+
+def _different_bits(a: Column, b: Column) -> Column:
+    """In how many bits two outlines differ; the longer one is folded to the length of the other."""
+
+    def folded(x: Column, other: Column) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > half, halves).otherwise(x)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets link."""
+    """Those of the pairs (a, b), of sizes that can link, whose sets link."""
+    outlines, sets = sets.select("set_key", "n", "outline"), sets.select("set_key", "shingles")
+    pairs = pairs.join(outlines.toDF("a", "n_a", "line_a"), "a").join(outlines.toDF("b", "n_b", "line_b"), "b")
+    few = _few(_different_bits(F.col("line_a"), F.col("line_b")), F.col("n_a"), F.col("n_b"), percent)
+    pairs = pairs.where(few).select("a", "b")
     pairs = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
@@ -204,9 +234,15 @@ def near_duplicates(
     )
     mixed_buckets = open_members.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     open_members = open_members.join(mixed_buckets.select("signature"), "signature").join(about, "set_key")
-    open_members = stored(open_members.select("signature", "set_key", "label", "about"), "open")
-    a, b = open_members.toDF("signature", "a", "x", "about_a"), open_members.toDF("signature", "b", "y", "about_b")
-    rest = a.join(b, "signature").where("a < b and x != y").where(_may_link(percent)).select("a", "b").distinct()
+    # Sets that link share many signatures. Their pair is made at the first one, and left out
+    # wherever the few signatures before, in each set's own order, have one in common.
+    before = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-SIGNATURES_BEFORE, -1)
+    open_members = open_members.withColumn("before", F.collect_list("signature").over(before))
+    open_members = stored(open_members.select("signature", "set_key", "label", "about", "before"), "open")
+    a = open_members.toDF("signature", "a", "x", "about_a", "before_a")
+    b = open_members.toDF("signature", "b", "y", "about_b", "before_b")
+    rest = a.join(b, "signature").where("a < b and x != y").where(_may_link(percent))
+    rest = rest.where(~F.arrays_overlap("before_a", "before_b")).select("a", "b").distinct()
     rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
     links = links.union(_linked(rest, sets, percent))
 
