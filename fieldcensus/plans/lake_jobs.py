@@ -13,6 +13,7 @@ column's samples up to a whole job's report.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from fieldcensus.operators.discovery import (
     map_key_count_approx,
     map_key_discovery,
 )
+from fieldcensus.operators.values import redact
 from fieldcensus.operators.window import bounded_scan, leading_rows
 from fieldcensus.plans.inventory import LineageTags, inventory_dataframe
 from fieldcensus.plans.job import (
@@ -41,7 +43,8 @@ from fieldcensus.plans.job import (
 )
 from fieldcensus.plans.maintenance import union_inventories
 from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
-from fieldcensus.scratch import scratch_dir
+from fieldcensus.plans.value_reports import fill_profile, hidden_personal_values, personal_values
+from fieldcensus.scratch import scratch_dir, stored
 from fieldcensus.sources.manifest import (
     JobConfig,
     load_job,
@@ -546,3 +549,42 @@ def booking_stream_extras_keys(spark: SparkSession, lake: str) -> DataFrame:
     tracker = MapKeyTracker(spark, scratch_dir(spark, "streams"))
     tracker.start(map_key_activity(stream, "extras", "msg_id", "msgTs")).awaitTermination()
     return tracker.result()
+
+
+# ---------------------------------------------------------------------------
+# Reports over all values
+# ---------------------------------------------------------------------------
+
+
+def _per_table(spark: SparkSession, lake: str, tables: tuple[str, ...], report) -> DataFrame:
+    """The report of each table, with the table's name as first column."""
+    parts = [report(read_table(spark, lake, t)).select(F.lit(t).alias("table_name"), "*") for t in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def lake_fill_profile(spark: SparkSession, lake: str) -> DataFrame:
+    """How often each field and map key of the lake's own datasets is filled, and with how many values."""
+    return _per_table(spark, lake, LAKE_TABLES, fill_profile)
+
+
+def lake_hidden_personal_values(spark: SparkSession, lake: str) -> DataFrame:
+    """Fields that the nightly keywords leave unflagged although they hold addresses or phone numbers."""
+    rules = job_rules(spark, lake, NIGHTLY)
+    tables = (*LAKE_TABLES, "documents", "pages", "conversations", "events")
+    return _per_table(spark, lake, tables, lambda df: hidden_personal_values(df, rules))
+
+
+def redacted_bookings(spark: SparkSession, lake: str) -> DataFrame:
+    """A copy of the booking messages, written as a table, in which personal values are blank."""
+    return stored(redact(read_table(spark, lake, "booking_messages"), job_rules(spark, lake, NIGHTLY)), "redacted")
+
+
+def member_access_export(spark: SparkSession, lake: str) -> DataFrame:
+    """Every personal value that the lake holds on each loyalty member, and where."""
+    rules = job_rules(spark, lake, NIGHTLY)
+    members = read_table(spark, lake, "loyalty_accounts")
+    own = personal_values(members, "account_id", "account_id", rules)
+    booked = personal_values(read_table(spark, lake, "booking_messages"), "loyaltyId", "msg_id", rules)
+    booked = booked.join(members.select(F.col("account_id").alias("person")), "person", "left_semi")
+    named = [df.withColumn("source", F.lit(t)) for df, t in ((own, "loyalty_accounts"), (booked, "booking_messages"))]
+    return named[0].unionByName(named[1]).select(F.col("person").alias("account_id"), "source", "name", "value", "records")

@@ -73,3 +73,28 @@ def refresh_stored_inventory(
     """
     store_inventory(refresh_sources(spark, read_stored_inventory(spark, path), fresh), path)
     return read_stored_inventory(spark, path)
+
+
+def _one_row_a_name(inventory: DataFrame, type_column: str) -> DataFrame:
+    """Each name's type and whether any row of it is personal; an array counts by its own label."""
+    label = F.col("DATA_TYPE")
+    return inventory.groupBy("name").agg(
+        F.max_by(label, F.struct(label.startswith("ArrayType("), label)).alias(type_column),
+        F.bool_or(F.col("PERSONAL_DATA") == "Y").alias(f"{type_column}_personal"),
+    )
+
+
+def inventory_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """(name, change, stored_type, fresh_type, personal) of fields that differ between two inventories.
+
+    change is 'appeared', 'vanished' or 'retyped'. Names compare exactly. personal comes from
+    the fresh inventory, or from the stored one where the field vanished.
+    """
+    both = _one_row_a_name(stored, "stored_type").join(_one_row_a_name(fresh, "fresh_type"), "name", "full")
+    change = (
+        F.when(F.col("stored_type").isNull(), "appeared")
+        .when(F.col("fresh_type").isNull(), "vanished")
+        .when(F.col("stored_type") != F.col("fresh_type"), "retyped")
+    )
+    personal = F.coalesce("fresh_type_personal", "stored_type_personal").alias("personal")
+    return both.select("name", change.alias("change"), "stored_type", "fresh_type", personal).where("change is not null")
