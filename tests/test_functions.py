@@ -10,7 +10,7 @@ from fieldcensus.functions.keywords import KeywordRules, keyword_rows
 from fieldcensus.functions.paths import attribute_name, source_element
 from fieldcensus.functions.types import type_label
 
-# The keyword lists of the original test configuration.
+# Keyword lists that overlap and hold parts of words.
 SAMPLE = KeywordRules.of(
     "first,last,middle,full,pass,doc,con,pax,date,email,dob",
     "nam,num,birth,email,dob",
