@@ -17,7 +17,7 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float, least_pages: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float) -> DataFrame:
     """(host, lines): for every host that has any, the hashes of its boilerplate lines.
 
     A page adds each line once, so a host has at most as many of these lines as its
@@ -32,22 +32,19 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     )
     counts = stored(pages.distinct().groupBy("host", "line").agg(F.count("*").alias("pages")), "lines")
     totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
-    common = counts.where((F.col("pages") >= least_pages) & F.col("line").isNotNull())
+    common = counts.where((F.col("pages") > 1) & F.col("line").isNotNull())
     common = common.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") > ratio * F.col("total"))
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(
-    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.05, least_pages: int = 5
-) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.05) -> DataFrame:
     """The documents without the lines that over ``ratio`` of their host's pages hold.
 
     Lines compare without outer spaces; blank lines stay, and so does every row, if
-    need be with an empty text. A line on fewer than ``least_pages`` pages of a host
-    always stays. Rows without host are one host. Null texts stay null. Repeated rows
+    need be with an empty text. A line on a single page of a host always stays. Rows without host are one host. Null texts stay null. Repeated rows
     count as one page and come out as often as they went in. All columns stay.
     """
-    lines = boilerplate_lines(docs.where(F.col(f"`{text_col}`").isNotNull()), host_col, text_col, ratio, least_pages)
+    lines = boilerplate_lines(docs.where(F.col(f"`{text_col}`").isNotNull()), host_col, text_col, ratio)
     found = lines.select(F.struct("host", "lines").alias("boilerplate_of_host"))
     host, dropped = F.col("boilerplate_of_host.host"), F.col("boilerplate_of_host.lines")
     joined = docs.join(found, F.col(f"`{host_col}`").eqNullSafe(host) & dropped.isNotNull(), "left")

@@ -138,6 +138,12 @@ def test_site_boilerplate_goes_and_copies_keep_their_lines(spark):
     assert [rows[i]["text"] for i in range(20, len(texts))] == texts[20:]
 
 
+def test_the_ratio_decides_on_small_sites_too(spark):
+    texts = ["Menu\none", "Menu\ntwo", "Menu\nalone"]
+    rows = by_id(line_dedup.drop_boilerplate(frame(spark, texts, sources=["a", "a", "b"]), ratio=0.1))
+    assert [rows[i]["text"] for i in range(3)] == ["one", "two", "Menu\nalone"]
+
+
 def test_fingerprints_locate_edits_and_follow_the_order_of_ids(spark):
     text = " ".join(f"Sentence number {i} stands here." for i in range(100))
     edited = text.replace("number 50 ", "number fifty ")
