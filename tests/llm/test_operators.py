@@ -99,6 +99,15 @@ def test_personal_data_equals_plain_patterns(spark):
     assert [x.split(":")[0] for x in rows[11]["spans"].split(",")] == ["iban", "national_id"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["BE68 5390 0754 7034", "ES9121000418450200051332", "AT611904300234573201", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"{n}{after}" for n in numbers for after in (" BIC GEBABEBB", " EUR 50", " 12", ".", "")]
+    # The numbers are published examples, the texts around them made up.
+    rows = by_id(personal_data.find_personal_data(frame(spark, texts)))
+    for i, text in enumerate(texts):
+        assert [(x["start"], x["end"]) for x in rows[i]["spans"] if x["kind"] == "iban"] == [(0, len(numbers[i // 5]))], text
+
+
 def test_text_probability_sums_over_all_cuts(spark):
     pieces = lattice_lm.PieceLattice({b" ": -1.0, b"a": -2.0, b"b": -2.5, b"ab": -3.0, b" a": -2.2}, -1.0)
     cuts = [-1 - 2 - 2.5, -1 - 3.0, -2.2 - 2.5]
