@@ -90,10 +90,20 @@ def _with_next(docs: DataFrame) -> DataFrame:
     """(part, doc_id, text, ahead): documents in ranges of ids, each range ending with the next one's first document.
 
     The ranges' first ids, a few for each shuffle partition, are all that the driver sees.
+    Quantiles are doubles, which large ids do not fit in, so they only part the ids.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = docs.approxQuantile("doc_id", [i / parts for i in range(parts)], 0.1 / parts) if parts else []
-    starts = np.unique(np.array(found, np.int64))
+    cuts = np.unique(np.array(found, np.float64))
+
+    def least(batches):
+        for batch in batches:
+            ids = np.sort(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64))
+            part, first = np.unique(np.searchsorted(cuts, ids.astype(np.float64), "right"), return_index=True)
+            yield pa.record_batch([pa.array(part), pa.array(ids[first])], ["part", "first"])
+
+    firsts = docs.select("doc_id").mapInArrow(least, "part long, first long").groupBy("part").agg(F.min("first").alias("first"))
+    starts = np.sort(np.array([r["first"] for r in firsts.collect()], np.int64))
 
     def run(batches):
         for batch in slices(batches):

@@ -169,6 +169,12 @@ def test_fingerprints_locate_edits_and_follow_the_order_of_ids(spark):
         assert rows[i]["fingerprint"] == merkle.fingerprint(x)
 
 
+def test_documents_with_large_ids_all_have_a_fingerprint(spark):
+    ids = [(-1) ** i * ((1 << 62) + 1001 * i + 1) for i in range(300)]
+    docs = spark.createDataFrame([(x, f"text of {x}") for x in ids], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in merkle.compare_with_edits(docs).collect()) == sorted(ids)
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     texts = [("good plain words here " if i % 2 else "zx qq ## @@ ") * 10 for i in range(200)] + TEXTS
     docs = frame(spark, texts)
