@@ -38,8 +38,12 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, lake: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
-    """Documents of small sources come up to twice, so that the largest source weighs less."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Documents of small sources come up to twice, so that the largest source weighs less.
+
+    Rows come in their mixed order, and each file written of them holds whole blocks.
+    """
+    mixed = mixing.mix_sources(docs).repartitionByRange("mix_block").sortWithinPartitions("mix_block", "mix_place")
+    return mixed.select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
