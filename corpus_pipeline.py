@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcensus.llm import bpe, language, line_dedup, mixing, ngram_join
 from fieldcensus.scratch import stored
@@ -31,10 +32,15 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, lake: str) -> Da
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Ids may be missing or repeated, so each row has a key of its own, ordered by id with missing ones last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.withColumn("row_key", key), "keyed")
+    groups = ngram_join.near_duplicates(keyed, id_col="row_key")
+    copies = groups.where("row_key != component_id").select("row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:

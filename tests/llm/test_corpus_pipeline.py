@@ -14,3 +14,14 @@ def test_mixed_documents_come_in_the_order_of_their_blocks(spark):
     assert len({r["mix_block"] for r in placed}) > 2
     got = corpus_pipeline.mix_to_weights(spark, docs, "").select("doc_id").collect()
     assert [r["doc_id"] for r in got] == [r["doc_id"] for r in sorted(placed)]
+
+
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    def text(group, i):
+        return " ".join(f"word{group}x{k}" for k in range(60)) + f" end{i}"
+
+    rows = [(2, text(0, 0)), (1, text(0, 1)), (1, text(0, 1)), (None, text(0, 2)), (None, text(1, 0)), (None, text(1, 1)), (5, text(2, 0)), (5, text(3, 0)), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()
+    assert sorted((r["text"] or "").split(" ")[0] for r in kept) == ["", "word0x0", "word1x0", "word2x0", "word3x0"]
+    assert (1, text(0, 1)) in [tuple(r) for r in kept]
