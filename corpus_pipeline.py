@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, lake: str) -> Dat
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
-    """Documents without the lines that are common within their source."""
-    return line_dedup.drop_boilerplate(docs)
+    """Documents without the lines that are common within their source; near copies keep what they share."""
+    return line_dedup.drop_boilerplate(docs, near_copies_once=True)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:

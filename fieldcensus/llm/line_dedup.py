@@ -3,6 +3,7 @@
 For every host, the pages that hold a line are counted and divided by the host's
 pages. Lines above a ratio are navigation, notices and adverts of that site, and go.
 Pages with equal text count once, so a text that is copied many times keeps its lines.
+On request the same holds for near copies.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcensus.llm.ngram_join import near_duplicates
 from fieldcensus.scratch import stored
 
 
@@ -17,7 +19,15 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float) -> DataFrame:
+def _near_copies_as_one(pages: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """The pages, those of each group of near duplicates under one ``page``."""
+    texts = docs.select(F.xxhash64(text_col).alias("page"), F.col(f"`{text_col}`").alias("text"))
+    groups = near_duplicates(texts, id_col="page")
+    copies = groups.where("page != component_id").select("page", "component_id").distinct()
+    return pages.join(copies, "page", "left").withColumn("page", F.coalesce("component_id", "page")).drop("component_id")
+
+
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float, near_copies_once: bool = False) -> DataFrame:
     """(host, lines): for every host that has any, the hashes of its boilerplate lines.
 
     A page adds each line once, so a host has at most as many of these lines as its
@@ -28,8 +38,11 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
         F.col(f"`{host_col}`").alias("host"),
         F.xxhash64(text_col).alias("page"),
         # One more entry, null, stands for the page itself.
-        F.explode(F.concat(F.array_distinct(F.transform(lines, _key)), F.array(F.lit(None).cast("long")))).alias("line"),
+        F.concat(F.array_distinct(F.transform(lines, _key)), F.array(F.lit(None).cast("long"))).alias("lines"),
     )
+    if near_copies_once:
+        pages = _near_copies_as_one(pages, docs, text_col)
+    pages = pages.select("host", "page", F.explode("lines").alias("line"))
     counts = stored(pages.distinct().groupBy("host", "line").agg(F.count("*").alias("pages")), "lines")
     totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
     common = counts.where((F.col("pages") > 1) & F.col("line").isNotNull())
@@ -37,14 +50,18 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.05) -> DataFrame:
+def drop_boilerplate(
+    docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.05, near_copies_once: bool = False
+) -> DataFrame:
     """The documents without the lines that over ``ratio`` of their host's pages hold.
 
     Lines compare without outer spaces; blank lines stay, and so does every row, if
     need be with an empty text. A line on a single page of a host always stays. Rows without host are one host. Null texts stay null. Repeated rows
     count as one page and come out as often as they went in. All columns stay.
+    With ``near_copies_once`` each group of near duplicates counts as one page, which
+    has every line of any of them; finding the groups takes most of the time then.
     """
-    lines = boilerplate_lines(docs.where(F.col(f"`{text_col}`").isNotNull()), host_col, text_col, ratio)
+    lines = boilerplate_lines(docs.where(F.col(f"`{text_col}`").isNotNull()), host_col, text_col, ratio, near_copies_once)
     found = lines.select(F.struct("host", "lines").alias("boilerplate_of_host"))
     host, dropped = F.col("boilerplate_of_host.host"), F.col("boilerplate_of_host.lines")
     joined = docs.join(found, F.col(f"`{host_col}`").eqNullSafe(host) & dropped.isNotNull(), "left")

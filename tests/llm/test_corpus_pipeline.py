@@ -25,3 +25,11 @@ def test_one_document_stays_of_each_group_whatever_the_ids(spark):
     kept = corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()
     assert sorted((r["text"] or "").split(" ")[0] for r in kept) == ["", "word0x0", "word1x0", "word2x0", "word3x0"]
     assert (1, text(0, 1)) in [tuple(r) for r in kept]
+
+
+def test_near_copies_keep_the_lines_they_share(spark):
+    shared = "\n".join(" ".join(f"word{line}x{k}" for k in range(20)) for line in range(5))
+    texts = [f"{shared}\ncopy {i}" for i in range(100)] + [f"Menu\nstory {i} of its own" for i in range(200)]
+    docs = spark.createDataFrame([(i, "site", text) for i, text in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_site_boilerplate(spark, docs, "").collect()}
+    assert [got[i] for i in range(300)] == [text.removeprefix("Menu\n") for text in texts]
