@@ -143,18 +143,28 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """(text, lang): about ``per_language`` different texts of each language, or all if it has fewer.
+
+    They are chosen by a hash of the text. Copies count and come once.
+    """
+    texts = labelled.select("text", "lang", F.xxhash64("text").alias("key"))
+    rates = texts.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count_distinct("key")).alias("rate"))
+    draw = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    drawn = texts.join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
+    return drawn.dropDuplicates(["lang", "key"]).select("text", "lang")
+
+
 def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from a frame (text, lang); rows without a text or a language are left out.
 
-    About ``per_language`` rows of each language (all, if it has fewer), chosen by a hash
-    of the text, are brought to the driver as vectors; every fifth fits the temperature.
+    About ``per_language`` different texts of each language (all, if it has fewer) are
+    brought to the driver as vectors; every fifth fits the temperature.
     """
     labelled = labelled.where("text is not null and lang is not null")
     counts = _document_frequencies(labelled.select("text"))
     idf = np.log((1 + counts[SLOTS]) / (1 + counts[:SLOTS])) + 1
-    rates = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("rate"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(F.broadcast(rates), "lang").where(draw < F.col("rate")).select("text", "lang")
+    sample = training_sample(labelled, per_language)
 
     def run(batches):
         for batch in slices(batches):

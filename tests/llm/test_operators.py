@@ -56,6 +56,14 @@ def test_languages_are_told_apart_on_rows_kept_out(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_the_training_texts(spark):
+    texts = ["one text that is copied"] * 3000 + [f"text number {i}" for i in range(400)]
+    labelled = frame(spark, texts, ["xa"] * len(texts))
+    drawn = [r["text"] for r in language.training_sample(labelled, 100).collect()]
+    assert len(drawn) == len(set(drawn)) and 60 < len(drawn) < 140
+    assert {r["text"] for r in language.training_sample(labelled, 401).collect()} == set(texts)
+
+
 def test_mix_keeps_every_row_and_meets_the_repetition_limit(spark):
     sources = ["big"] * 300 + ["small"] * 30 + [None] * 20
     docs = frame(spark, ["ten words " * 5] * 349 + [None], sources=sources)
