@@ -61,6 +61,14 @@ def has_row_index(df: DataFrame) -> bool:
     return _resolves(df, "_metadata.file_path", "_metadata.row_index")
 
 
+def is_whole_files(df: DataFrame) -> bool:
+    """True when the frame has every row of the files it reads: nothing but columns was chosen since."""
+    node = df._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "SubqueryAlias"):
+        node = node.children().head()
+    return node.children().isEmpty()
+
+
 def file_order(df: DataFrame) -> Column | None:
     """A sortable key following file order, or None when the frame is not a file scan."""
     if has_row_index(df):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcensus.operators.order import ORDER_COL, has_row_index, with_scan_order
+from fieldcensus.operators.order import ORDER_COL, has_row_index, is_whole_files, with_scan_order
 
 
 def scan_window(
@@ -23,6 +23,8 @@ def scan_window(
     """
     if records_to_scan is not None and records_to_scan < 0:
         raise ValueError("records_to_scan must be null or at least 0")
+    if records_to_scan and not order_by and is_whole_files(df):
+        df = leading_rows(df, records_to_scan)
     framed = with_scan_order(df, order_by)
     if records_to_scan is None:
         return framed

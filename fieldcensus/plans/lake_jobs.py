@@ -33,7 +33,7 @@ from fieldcensus.operators.discovery import (
     map_key_discovery,
 )
 from fieldcensus.operators.values import redact
-from fieldcensus.operators.window import bounded_scan, leading_rows
+from fieldcensus.operators.window import bounded_scan
 from fieldcensus.plans.inventory import LineageTags, inventory_dataframe
 from fieldcensus.plans.job import (
     JobRun,
@@ -52,7 +52,7 @@ from fieldcensus.sources.manifest import (
     manifest_problems,
     validate_entries,
 )
-from fieldcensus.sources.readers import SourceEntry, resolve_path
+from fieldcensus.sources.readers import SourceEntry, leading_files, resolve_path
 from fieldcensus.sources.report import REPORT_COLUMNS, read_report, report_columns
 from fieldcensus.streaming.field_catalog import StreamingInventory, file_stream
 from fieldcensus.streaming.map_keys import MapKeyTracker, map_key_activity
@@ -95,8 +95,9 @@ def table_path(lake: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, lake: str, name: str, leading: int | None = None) -> DataFrame:
-    """A table of the lake, or what may be among its first ``leading`` rows."""
-    return leading_rows(spark.read.parquet(table_path(lake, name)), leading)
+    """A table of the lake, or what may be among its first ``leading`` rows, from its leading files."""
+    path = table_path(lake, name)
+    return leading_files(spark, "parquet", spark.read.parquet(path), leading, path)
 
 
 def jobs_table(spark: SparkSession, lake: str) -> DataFrame:
@@ -143,20 +144,20 @@ def _records(df: DataFrame, columns: list[str], records_to_scan: int | None) ->
 
 def turnaround_string_samples(spark: SparkSession, lake: str) -> DataFrame:
     """Each top-level string column of turnaround_events with its witness in the first 100 rows."""
-    df = read_table(spark, lake, "turnaround_events")
+    df = read_table(spark, lake, "turnaround_events", 100)
     cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     return _records(df, cols, 100)
 
 
 def booking_int_samples(spark: SparkSession, lake: str) -> DataFrame:
     """birthYear and seatNum of booking_messages sampled as decimal text."""
-    return _records(read_table(spark, lake, "booking_messages"), ["birthYear", "seatNum"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["birthYear", "seatNum"], 100)
 
 
 def booking_long_samples(spark: SparkSession, lake: str) -> DataFrame:
     """msg_id, loyaltyId and milesBal of booking_messages sampled as decimal text."""
     return _records(
-        read_table(spark, lake, "booking_messages"), ["msg_id", "loyaltyId", "milesBal"], 100
+        read_table(spark, lake, "booking_messages", 100), ["msg_id", "loyaltyId", "milesBal"], 100
     )
 
 
@@ -167,32 +168,32 @@ def contact_struct_inventory(spark: SparkSession, lake: str) -> DataFrame:
 
 def contact_struct_window_inventory(spark: SparkSession, lake: str) -> DataFrame:
     """loyalty_accounts.contact within the first 100 rows, where it has no witness."""
-    return _records(read_table(spark, lake, "loyalty_accounts"), ["contact"], 100)
+    return _records(read_table(spark, lake, "loyalty_accounts", 100), ["contact"], 100)
 
 
 def booking_string_arrays(spark: SparkSession, lake: str) -> DataFrame:
     """The string arrays legs and remarks: container rows and first-element rows."""
-    return _records(read_table(spark, lake, "booking_messages"), ["legs", "remarks"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["legs", "remarks"], 100)
 
 
 def traveller_arrays(spark: SparkSession, lake: str) -> DataFrame:
     """The array of structs travellers, fields sampled from the witness's first element."""
-    return _records(read_table(spark, lake, "booking_messages"), ["travellers"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["travellers"], 100)
 
 
 def ssr_array_maps(spark: SparkSession, lake: str) -> DataFrame:
     """The array of maps ssr: one row per key over all maps of the witness array."""
-    return _records(read_table(spark, lake, "booking_messages"), ["ssr"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["ssr"], 100)
 
 
 def contact_maps(spark: SparkSession, lake: str) -> DataFrame:
     """The maps contactPhone and contactMail: one row per key of the witness map."""
-    return _records(read_table(spark, lake, "booking_messages"), ["contactPhone", "contactMail"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["contactPhone", "contactMail"], 100)
 
 
 def itinerary_catalog(spark: SparkSession, lake: str) -> DataFrame:
     """The deeply nested itinerary (struct, array of structs, map) at every level."""
-    return _records(read_table(spark, lake, "booking_messages"), ["itinerary"], 100)
+    return _records(read_table(spark, lake, "booking_messages", 100), ["itinerary"], 100)
 
 
 def wide_profile_core_fields(spark: SparkSession, lake: str) -> DataFrame:
@@ -219,7 +220,7 @@ def _booking_inventory(
     **kwargs,
 ) -> DataFrame:
     entry = source_entry(spark, lake, source_id)
-    df = read_table(spark, lake, "booking_messages")
+    df = read_table(spark, lake, "booking_messages", None if "order_by" in kwargs else records_to_scan)
     return inventory_dataframe(
         df, job_rules(spark, lake, NIGHTLY), tags_of(entry), records_to_scan, **kwargs
     )
@@ -278,7 +279,8 @@ def loyalty_source_inventory(spark: SparkSession, lake: str) -> DataFrame:
 def loyalty_parquet_inventory(spark: SparkSession, lake: str) -> DataFrame:
     """The Parquet data at loyalty_accounts.parquet inventoried with source 2's labels."""
     entry = source_entry(spark, lake, 2)
-    df = spark.read.parquet(resolve_path(entry.modelled_path, lake))
+    path = resolve_path(entry.modelled_path, lake)
+    df = leading_files(spark, "parquet", spark.read.parquet(path), entry.records_to_scan, path)
     return inventory_dataframe(df, job_rules(spark, lake, NIGHTLY), tags_of(entry), entry.records_to_scan)
 
 
@@ -349,8 +351,8 @@ def sparse_leaf_samples(spark: SparkSession, lake: str) -> DataFrame:
 
 def booking_sampling_gaps(spark: SparkSession, lake: str) -> DataFrame:
     """Fields and map keys of booking_messages that a 100-row dictionary misses or leaves blank."""
-    df = read_table(spark, lake, "booking_messages")
-    return sampling_gaps(witness_records(df, 100), table_records(df, "core"))
+    first = witness_records(read_table(spark, lake, "booking_messages", 100), 100)
+    return sampling_gaps(first, table_records(read_table(spark, lake, "booking_messages"), "core"))
 
 
 # ---------------------------------------------------------------------------

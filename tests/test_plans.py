@@ -2,10 +2,14 @@
 
 import io
 import os
+import shutil
 from contextlib import redirect_stdout
 
+import pytest
+
 from fieldcensus.functions.keywords import KeywordRules
 from fieldcensus.plans.inventory import inventory_dataframe
+from fieldcensus.plans import lake_jobs
 from fieldcensus.plans.lake_jobs import booking_map_key_counts, extras_keys
 
 RULES = KeywordRules.of("given,family", "name,num", "contact")
@@ -43,3 +47,41 @@ def test_discovery_reads_only_the_map(spark, lake):
     assert "partial_min_by" in text
     text = plan_text(booking_map_key_counts(spark, lake))
     assert "partial_approx_count_distinct" in text or "HashAggregate" in text
+
+
+BOUNDED = {
+    "turnaround_events": [lake_jobs.turnaround_string_samples, lake_jobs.turnaround_window],
+    "loyalty_accounts": [lake_jobs.contact_struct_window_inventory, lake_jobs.loyalty_parquet_inventory],
+    "wide_profiles": [lake_jobs.wide_profile_core_fields],
+    "booking_messages": [
+        lake_jobs.booking_int_samples,
+        lake_jobs.booking_long_samples,
+        lake_jobs.booking_string_arrays,
+        lake_jobs.traveller_arrays,
+        lake_jobs.ssr_array_maps,
+        lake_jobs.contact_maps,
+        lake_jobs.itinerary_catalog,
+        lake_jobs.booking_inventory,
+        lake_jobs.booking_all_types_inventory,
+        lake_jobs.booking_report_columns,
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def lake_of_many_files(spark, data_root, tmp_path_factory):
+    """The lake with ten copies of its own tables, as folders of many files."""
+    root, lake = tmp_path_factory.mktemp("lake"), os.path.join(data_root, "sf0.01")
+    for table in BOUNDED:
+        rows = spark.read.parquet(os.path.join(lake, f"{table}.parquet"))
+        rows.crossJoin(spark.range(10).select("id")).drop("id").repartition(40).write.parquet(str(root / f"{table}.parquet"))
+    for table in ("inventory_jobs", "lake_sources"):
+        shutil.copy(os.path.join(lake, f"{table}.parquet"), root)
+    return str(root)
+
+
+@pytest.mark.parametrize(("table", "query"), [(t, q) for t, found in BOUNDED.items() for q in found])
+def test_bounded_queries_open_only_the_leading_files(spark, lake_of_many_files, table, query):
+    result = query(spark, lake_of_many_files)
+    opened = [f for f in result.inputFiles() if f"{table}.parquet" in f]
+    assert len(opened) < 40 and "row_index,100)" in plan_text(result)
