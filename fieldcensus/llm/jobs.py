@@ -13,10 +13,12 @@ from fieldcensus.llm import (
     lattice_lm,
     line_dedup,
     merkle,
+    minhash,
     mixing,
     ngram_join,
     personal_data,
     resampling,
+    token_alignment,
     vectors,
 )
 
@@ -78,3 +80,14 @@ def document_fingerprints(spark: SparkSession, lake: str) -> DataFrame:
 def quality_resample(spark: SparkSession, lake: str) -> DataFrame:
     """Documents drawn by how much they read like those that reviewers found good."""
     return resampling.resample_by_quality(_table(spark, lake, "documents"), _table(spark, lake, "labels"))
+
+
+def token_correspondence(spark: SparkSession, lake: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document correspond."""
+    return token_alignment.alignment_report(_table(spark, lake, "documents"))
+
+
+def documents_kept_once(spark: SparkSession, lake: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; the smallest id of each is kept."""
+    groups = minhash.near_duplicates(_table(spark, lake, "documents"), width=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
