@@ -2,13 +2,9 @@
 
 A set's minima under many universal hash functions agree with those of another set as
 often as the two overlap. They are cut into bands; sets that agree in a whole band are
-candidates. One bit of every minimum is kept, and pairs whose bits differ too often for a
-link are ruled out before their shingles are compared. Connected components then come
-from alternating large and small stars.
-
-Sets that differ in few shingles share many bands, so a large group of near copies is
-linked around the smallest member of each band first. Only members that are still apart
-after that meet each other.
+candidates. One bit of every minimum is kept as the set's signature, and pairs whose
+signatures differ too often are ruled out. The full sets decide on the others, and
+connected components come from alternating large and small stars.
 """
 
 from __future__ import annotations
@@ -17,17 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from fieldcensus.llm.components import components
-from fieldcensus.llm.keymap import key_map, may_be_in
-from fieldcensus.llm.words import WordHashes, mixed, shingles, slices, words_of
+from fieldcensus.llm.bucket_links import component_ids, links_in_buckets, shingle_sets, sketch, texts_of
+from fieldcensus.llm.words import mixed
 from fieldcensus.scratch import stored
 
 #: At a similarity of 0.8 one link in twenty million shares no band, at 0.85 one in 10^12.
 BANDS, BAND_ROWS = 72, 7
 _MINIMA = BANDS * BAND_ROWS
-#: Bits in which linked sets may differ beyond the mean, in standard deviations.
+#: Signatures of linked sets may differ in more bits than expected by so many standard deviations.
 _SLACK = 6
 #: Shingles hashed by all functions at a time.
 _AT_ONCE = 2048
@@ -52,64 +46,35 @@ def bands(least: np.ndarray) -> np.ndarray:
     return mixed(found).view(np.int64)
 
 
-def _sketch(least: np.ndarray) -> np.ndarray:
+def signature(least: np.ndarray) -> np.ndarray:
     """One bit of every minimum, in 64-bit words."""
     bits = np.zeros(-(-_MINIMA // 64) * 64, np.uint8)
     bits[:_MINIMA] = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
     return np.packbits(bits).view(np.int64)
 
 
+def _agree(a: Column, b: Column, percent: int) -> Column:
+    """Whether two signatures are as near as those of linked sets."""
+    chance = (1 - percent / 100) / 2
+    most = int(_MINIMA * chance + _SLACK * (_MINIMA * chance * (1 - chance)) ** 0.5)
+    bits = [F.bit_count(a.signature[i].bitwiseXOR(b.signature[i])) for i in range(-(-_MINIMA // 64))]
+    return sum(bits[1:], bits[0]) <= most
+
+
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """(id, text_key, n_shingles, set_key, sketch, bands) of every row."""
+    """(id, text_key, n_shingles, set_key, sketch, signature, bands) of every row."""
 
     def run(batches):
-        hashes = WordHashes()
-        for batch in slices(batches):
-            sets = [shingles(hashes.of(words_of(text)), width) for text in batch.column(2).to_pylist()]
+        for batch, sets, keys in shingle_sets(batches, width):
             sizes = np.array([len(x) for x in sets], np.int64)
-            keys = np.array([xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
             least = [minima(x) if len(x) else None for x in sets]
-            made = [pa.array([None if x is None else f(x) for x in least], pa.list_(pa.int64())) for f in (_sketch, bands)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes), pa.array(keys, mask=sizes == 0), *made], names)
-
-    names = ["id", "text_key", "n_shingles", "set_key", "sketch", "bands"]
-    kind = f"id {docs.dtypes[0][1]}, text_key long, n_shingles long, set_key long, sketch array<long>, bands array<long>"
-    return docs.mapInArrow(run, kind)
-
-
-def _sets_of(docs: DataFrame, text_keys: DataFrame, width: int) -> DataFrame:
-    """(set_key, shingles) for the texts with these keys, and for a few others."""
-    wanted = docs.sparkSession.sparkContext.broadcast(key_map(text_keys))
-
-    def run(batches):
-        hashes = WordHashes()
-        for batch in slices(batches):
-            hit = may_be_in(wanted.value, batch.column(1).to_numpy())
-            sets = [shingles(hashes.of(words_of(text)), width) for text in batch.column(2).filter(pa.array(hit)).to_pylist()]
-            sets = [x for x in sets if len(x)]
-            keys = np.array([xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["set_key", "shingles"])
-
-    return docs.mapInArrow(run, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
-
-
-def _may_link(a: Column, b: Column, percent: int) -> Column:
-    """Whether the sizes and bits of two sets leave room for a link."""
-    differ = (1 - percent / 100) / 2
-    most = int(_MINIMA * differ + _SLACK * (_MINIMA * differ * (1 - differ)) ** 0.5)
-    bits = [F.bit_count(a.sketch[i].bitwiseXOR(b.sketch[i])) for i in range(-(-_MINIMA // 64))]
-    return (100 * F.least(a.n, b.n) >= percent * F.greatest(a.n, b.n)) & (sum(bits[1:], bits[0]) <= most)
-
+            made = [[sketch(x) for x in sets], *[[None if x is None else f(x) for x in least] for f in (signature, bands)]]
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in made]
+            yield pa.record_batch([*batch.columns[:2], pa.array(sizes), pa.array(keys, mask=sizes == 0), *lists], names)
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets link. Each pair moves one set, and each set moves once besides."""
-    pairs = stored(pairs, "pairs")
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    shingles_of = stored(_sets_of(docs, sets.join(keys, "set_key").select("text_key"), width), "sets")
-    pairs = pairs.join(shingles_of.toDF("b", "of_b"), "b").join(shingles_of.toDF("a", "of_a"), "a")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    links = pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
-    return stored(links, "linked")
+    names = ["id", "text_key", "n_shingles", "set_key", "sketch", "signature", "bands"]
+    kind = f"id {docs.dtypes[0][1]}, text_key long, n_shingles long, set_key long"
+    return docs.mapInArrow(run, f"{kind}, sketch array<long>, signature array<long>, bands array<long>")
 
 
 def near_duplicates(
@@ -125,35 +90,13 @@ def near_duplicates(
     link. Repeated rows give repeated rows. A row without id has a component only
     through others. Other columns are not read.
     """
-    text = F.col(f"`{text_col}`").cast("string")
-    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    docs = texts_of(docs, id_col, text_col)
     signed = stored(_signed(docs, width), "signed")
-    about = F.first(F.struct("text_key", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("about"), "bands")).alias("s")
-    sets = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(about).select("set_key", "s.*"), "different-sets")
-
-    members = sets.select("set_key", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band"), "bands")
-    about = sets.select("set_key", "about")
-
-    def with_about(pairs: DataFrame) -> DataFrame:
-        return pairs.join(about.toDF("a", "about_a"), "a").join(about.toDF("b", "about_b"), "b")
-
-    close = _may_link(F.col("about_a"), F.col("about_b"), percent)
-    around = members.where("set_key != hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = _confirmed(with_about(around).where(close).select("a", "b"), docs, sets, width, percent)
-
-    labels = components(links).toDF("set_key", "label")
-    members = members.where("n > 2").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    apart = members.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("band")
-    members = stored(members.where("set_key != hub").join(apart, "band").join(about, "set_key"), "apart")
-    a, b = (members.select("band", F.col("set_key").alias(x), F.col("label").alias(f"of_{x}"), F.col("about").alias(f"about_{x}")) for x in "ab")
-    rest = a.join(b, "band").where("a < b and of_a != of_b").where(close).select("a", "b").distinct()
-    links = links.union(_confirmed(rest, docs, sets, width, percent))
-
-    labels = components(links).toDF("set_key", "label")
-    grouped = signed.select("id", "n_shingles", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    least = grouped.where("label is not null").groupBy("label").agg(F.min("id").alias("least"))
-    return grouped.join(least, "label", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id")
-    )
+    sets = signed.where("n_shingles > 0").groupBy("set_key")
+    sets = sets.agg(F.first(F.struct("text_key", F.col("n_shingles").alias("n"), "sketch", "signature", "bands")).alias("of"))
+    sets = stored(sets.select("set_key", "of.*"), "different-sets")
+    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(hubs, "bucket").where("set_key != hub").select("bucket", "hub", "set_key"), "members")
+    links = links_in_buckets(members, sets, docs, width, percent, lambda a, b: _agree(a, b, percent))
+    return component_ids(signed, links, id_col)

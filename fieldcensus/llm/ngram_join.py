@@ -3,42 +3,34 @@
 Two sets link when their intersection is at least ``percent`` hundredths of their
 union. Linked sets are of similar size, and differ in few shingles. So sets are
 grouped in bands by size, and each band has a bound k on the shingles in which
-linked sets can differ. The domain of shingles is dealt into groups, each of three
-parts, so many that more than one group of two linked sets holds at most one
-difference, and then two of its three parts are equal. A signature is the hash of
-a set's shingles in two parts of one group: linked sets always share one. Sets too
-small for groups take a single group of k + 3 parts and enumerate three of them.
-
-Sets that share a signature are only candidates. Each set has a sketch, a row of bits
-that say of how many shingles, odd or even, fall in each slot. Two sets differ in at
-least as many shingles as their sketches differ in bits, which rules out most pairs that
-share a long passage and little else. Short sketches of one length are compared first, then
-outlines, whose length grows with the set. The shingles of the other pairs are compared.
+linked sets can differ. The domain of shingles is dealt into groups, each of two
+parts, so many that several groups of two linked sets hold at most one difference,
+and then one of their two parts is equal. A signature is the hash of a set's shingles
+in one part of one group: linked sets share one. Sets too small for groups take a
+single group of k + 3 parts and enumerate three of them.
+
+Sets that share a signature are only candidates; see ``bucket_links`` for how links are
+found among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from fieldcensus.llm.components import components
-from fieldcensus.llm.keymap import key_map, may_be_in
-from fieldcensus.llm.words import WordHashes, mixed, shingles, words_of
+from fieldcensus.llm.bucket_links import component_ids, links_in_buckets, shingle_sets, sketch, texts_of
+from fieldcensus.llm.words import mixed
 from fieldcensus.scratch import stored
 
 #: A band ends at this multiple of its first size, or where links of that size reach, if further.
-BAND_RATIO = 1.25
-#: 64-bit words of a set's sketch.
-SKETCH_WORDS = 8
-#: A pair of sets is left out where it also shares one of so many signatures before.
-SIGNATURES_BEFORE = 8
+BAND_RATIO = 1.5
+#: Groups beyond those that the differences of linked sets can spoil.
+SPARE_GROUPS = 3
 _REMEMBERED = 200_000
 
 
@@ -57,22 +49,16 @@ def bands(percent: int, until: int = 1 << 40) -> tuple[list[int], list[int]]:
 
 def _enumerate(elements: np.ndarray, band: int, k: int) -> np.ndarray:
     """The signatures of one set in one band."""
-    if k <= 3:
-        groups, parts, taken, spare = 1, k + 3, 3, 0
-    else:
-        spare = 3 + k // 50
-        groups, parts, taken = k // 2 + 1 + spare, 3, 2
+    groups, parts, taken = (1, k + 3, 3) if k <= 3 else (k // 2 + 1 + SPARE_GROUPS, 2, 1)
     at = ((elements >> np.uint64(20)) % np.uint64(groups * parts)).astype(np.int64)
     sums = np.zeros(groups * parts, np.uint64)
     np.add.at(sums, at, mixed(elements))
     chosen = np.array(list(combinations(range(parts), taken)))
-    values = sums.reshape(groups, parts)[:, chosen].sum(axis=2, dtype=np.uint64)
-    empty = np.bincount(at, minlength=groups * parts).reshape(groups, parts)[:, chosen].sum(axis=2) == 0
-    places = np.arange(values.size, dtype=np.uint64) + np.uint64(band << 40)
-    values = mixed(values.ravel() + mixed(places))
-    # Linked sets agree in more than `spare` groups. Unless so many have empty parts,
-    # they agree on shingles somewhere, and signatures of nothing need not be sent.
-    return values[~empty.ravel()] if 0 < empty.any(axis=1).sum() <= spare else values
+    values = sums.reshape(groups, parts)[:, chosen].sum(axis=2, dtype=np.uint64).ravel()
+    values = mixed(values + mixed(np.arange(values.size, dtype=np.uint64) + np.uint64(band << 40)))
+    # Linked sets agree in about half of the groups, so what they have in common is never
+    # only parts without shingles, and the signatures of nothing, which many sets share, stay out.
+    return values if groups == 1 else values[np.bincount(at, minlength=groups * parts) > 0]
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
@@ -85,109 +71,37 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
-    """Batches with the shingle sets of their last column, the text, and the sets' keys."""
-    hashes = WordHashes()
-    for batch in batches:
-        sets = [shingles(hashes.of(words_of(text)), width) for text in batch.column(batch.num_columns - 1).to_pylist()]
-        yield batch, sets, np.array([xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
-
-
-def _once(keys: np.ndarray, sets: list[np.ndarray], seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Non-empty sets that this task has not had lately, so that copies are combined before the shuffle."""
-    for key, elements in zip(keys.tolist(), sets, strict=True):
-        if len(elements) and key not in seen:
-            if len(seen) >= _REMEMBERED:
-                seen.clear()
-            seen.add(key)
-            yield key, elements
-
-
-def _sketch(elements: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
-    odd = np.bincount((elements >> np.uint64(24)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def _outline(elements: np.ndarray) -> np.ndarray:
-    """A sketch of four to eight bits a shingle; its length is a power of two."""
-    return _sketch(elements, 1 << (len(elements) // 16).bit_length())
-
-
 def _digests(docs: DataFrame, width: int) -> DataFrame:
+    """(id, text_key, n_shingles, set_key, sketch) of every row."""
+
     def run(batches):
-        for batch, sets, keys in _sets(batches, width):
+        for batch, sets, keys in shingle_sets(batches, width):
             sizes = np.array([len(x) for x in sets], np.int64)
-            sketches = pa.array([_sketch(x) for x in sets], pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), sketches], names)
+            sketches = pa.array([sketch(x) for x in sets], pa.list_(pa.int64()))
+            yield pa.record_batch([*batch.columns[:2], pa.array(sizes), pa.array(keys, mask=sizes == 0), sketches], names)
 
-    names = ["id", "n_shingles", "set_key", "sketch"]
-    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, n_shingles long, set_key long, sketch array<long>")
+    names = ["id", "text_key", "n_shingles", "set_key", "sketch"]
+    kind = f"id {docs.dtypes[0][1]}, text_key long, n_shingles long, set_key long, sketch array<long>"
+    return docs.mapInArrow(run, kind)
 
 
 def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(signature, set_key) of every text; copies that a task meets again soon are left out."""
+
     def run(batches):
         seen: set[int] = set()
-        for _, sets, keys in _sets(batches, width):
-            new = [(key, signatures(x, percent)) for key, x in _once(keys, sets, seen)]
-            if new:
-                found = np.concatenate([x for _, x in new]).view(np.int64)
-                owners = np.repeat([key for key, _ in new], [len(x) for _, x in new])
+        for _, sets, keys in shingle_sets(batches, width):
+            new = {k: x for k, x in zip(keys.tolist(), sets, strict=True) if len(x) and k not in seen}
+            if len(seen) >= _REMEMBERED:
+                seen.clear()
+            seen.update(new)
+            found = [signatures(x, percent).view(np.int64) for x in new.values()]
+            if found:
+                owners, found = np.repeat(list(new), [len(x) for x in found]), np.concatenate(found)
                 for i in range(0, len(found), 100_000):
                     yield pa.record_batch([found[i : i + 100_000], owners[i : i + 100_000]], ["signature", "set_key"])
 
-    return docs.mapInArrow(run, "signature long, set_key long")
-
-
-def _candidate_sets(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """(set_key, n, outline, shingles) of the sets that take part in a comparison, and of a few others."""
-    wanted = docs.sparkSession.sparkContext.broadcast(key_map(keys))
-
-    def run(batches):
-        seen: set[int] = set()
-        for _, sets, keys in _sets(batches, width):
-            hit = may_be_in(wanted.value, keys)
-            for key, elements in _once(keys[hit], [x for x, h in zip(sets, hit, strict=True) if h], seen):
-                lists = [pa.array([x], pa.list_(pa.int64())) for x in (_outline(elements), elements.view(np.int64))]
-                yield pa.record_batch([pa.array([key]), pa.array([len(elements)]), *lists], names)
-
-    names = ["set_key", "n", "outline", "shingles"]
-    found = docs.mapInArrow(run, "set_key long, n long, outline array<long>, shingles array<long>")
-    return found.groupBy("set_key").agg(*[F.first(x).alias(x) for x in names[1:]])
-
-
-def _few(differences: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    """Whether linked sets of n_a and n_b shingles can have so many differences."""
-    return (100 + percent) * differences <= (100 - percent) * (n_a + n_b)
-
-
-def _may_link(percent: int) -> Column:
-    """Whether the sizes and sketches of sets a and b leave room for a link."""
-    n_a, n_b = F.col("about_a.n"), F.col("about_b.n")
-    bits = [F.bit_count(F.col("about_a.sketch")[i].bitwiseXOR(F.col("about_b.sketch")[i])) for i in range(SKETCH_WORDS)]
-    return _few(sum(bits[1:], bits[0]), n_a, n_b, percent) & (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-
-
-def _different_bits(a: Column, b: Column) -> Column:
-    """In how many bits two outlines differ; the longer one is folded to the length of the other."""
-
-    def folded(x: Column, other: Column) -> Column:
-        half = F.size(other)
-        halves = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
-        return F.when(F.size(x) > half, halves).otherwise(x)
-
-    bits = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
-    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b), of sizes that can link, whose sets link."""
-    outlines, sets = sets.select("set_key", "n", "outline"), sets.select("set_key", "shingles")
-    pairs = pairs.join(outlines.toDF("a", "n_a", "line_a"), "a").join(outlines.toDF("b", "n_b", "line_b"), "b")
-    few = _few(_different_bits(F.col("line_a"), F.col("line_b")), F.col("n_a"), F.col("n_b"), percent)
-    pairs = pairs.where(few).select("a", "b")
-    pairs = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return docs.select("text").mapInArrow(run, "signature long, set_key long")
 
 
 def near_duplicates(
@@ -202,53 +116,16 @@ def near_duplicates(
     repeated rows. A row without id has a component only through others. Other columns
     are not read. ``percent`` is from 51 to 100.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = texts_of(docs, id_col, text_col)
     digests = stored(_digests(docs, width), "digests")
-    about = digests.where("n_shingles > 0").select("set_key", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("about"))
-    about = about.groupBy("set_key").agg(F.first("about").alias("about"))
-
+    sets = digests.where("n_shingles > 0").groupBy("set_key")
+    sets = sets.agg(F.first(F.struct("text_key", F.col("n_shingles").alias("n"), "sketch")).alias("of"))
     in_order = Window.partitionBy("signature").orderBy("set_key")
-    shared = (
-        _signature_rows(docs.select("text"), width, percent)
+    members = (
+        _signature_rows(docs, width, percent)
         .select("signature", "set_key", F.first("set_key").over(in_order).alias("hub"), F.lag("set_key").over(in_order).alias("last"))
         .where("set_key != last")
-        .select("signature", "hub", "set_key")
-    )
-    shared = stored(shared, "shared")
-    members = shared.select("signature", "set_key").union(shared.select("signature", "hub").distinct())
-    sets = stored(_candidate_sets(docs, members.select("set_key"), width), "sets")
-
-    # First each bucket's hub against the others; then only what is still in different
-    # components of one bucket, so a large group of copies never meets in all its pairs.
-    first = shared.select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
-    for side in ("a", "b"):
-        first = first.join(about.toDF(side, f"about_{side}"), side)
-    first = stored(first.where(_may_link(percent)).select("a", "b"), "pairs")
-    links = stored(_linked(first, sets, percent), "linked")
-    labels = components(links).toDF("set_key", "label")
-    crowded = shared.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
-    open_members = (
-        members.join(crowded, "signature")
-        .join(labels, "set_key", "left")
-        .select("signature", "set_key", F.coalesce("label", "set_key").alias("label"))
-    )
-    mixed_buckets = open_members.groupBy("signature").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_members = open_members.join(mixed_buckets.select("signature"), "signature").join(about, "set_key")
-    # Sets that link share many signatures. Their pair is made at the first one, and left out
-    # wherever the few signatures before, in each set's own order, have one in common.
-    before = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-SIGNATURES_BEFORE, -1)
-    open_members = open_members.withColumn("before", F.collect_list("signature").over(before))
-    open_members = stored(open_members.select("signature", "set_key", "label", "about", "before"), "open")
-    a = open_members.toDF("signature", "a", "x", "about_a", "before_a")
-    b = open_members.toDF("signature", "b", "y", "about_b", "before_b")
-    rest = a.join(b, "signature").where("a < b and x != y").where(_may_link(percent))
-    rest = rest.where(~F.arrays_overlap("before_a", "before_b")).select("a", "b").distinct()
-    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(_linked(rest, sets, percent))
-
-    labels = components(links).toDF("set_key", "label")
-    grouped = digests.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    least = grouped.where("label is not null").groupBy("label").agg(F.min("id").alias("least"))
-    return grouped.join(least, "label", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id")
+        .select(F.col("signature").alias("bucket"), "hub", "set_key")
     )
+    links = links_in_buckets(stored(members, "members"), sets.select("set_key", "of.*"), docs, width, percent)
+    return component_ids(digests, links, id_col)
