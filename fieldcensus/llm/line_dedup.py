@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcensus.llm.columns import numbered
 from fieldcensus.llm.ngram_join import near_duplicates
 from fieldcensus.scratch import stored
 
@@ -19,12 +20,29 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _near_copies_as_one(pages: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """The pages, those of each group of near duplicates under one ``page``."""
+def _same_host(a: str = "host", b: str = "of") -> Column:
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def _over_ratio(counts: DataFrame, totals: DataFrame, ratio: float) -> DataFrame:
+    """(host, line) of the lines that more than one page and over ``ratio`` of the host's pages hold."""
+    common = counts.where("pages > 1").join(totals, _same_host())
+    return common.where(F.col("pages") > ratio * F.col("total")).select("host", "line")
+
+
+def _in_many_groups(common: DataFrame, lines: DataFrame, totals: DataFrame, docs: DataFrame, text_col: str, ratio: float) -> DataFrame:
+    """Those of the common lines that stay over the ratio when a group of near copies counts as one page.
+
+    Counting in groups can only lower a count, so only pages that hold a common line are grouped.
+    """
+    common = stored(common, "common-lines")
+    held = lines.join(common.toDF("of", "common"), _same_host() & (F.col("line") == F.col("common"))).select("host", "line", "page")
+    held = stored(held.distinct(), "common-lines-by-page")
     texts = docs.select(F.xxhash64(text_col).alias("page"), F.col(f"`{text_col}`").alias("text"))
-    groups = near_duplicates(texts, id_col="page")
-    copies = groups.where("page != component_id").select("page", "component_id").distinct()
-    return pages.join(copies, "page", "left").withColumn("page", F.coalesce("component_id", "page")).drop("component_id")
+    groups = near_duplicates(texts.join(held.select("page").distinct(), "page", "left_semi"), id_col="page")
+    groups = groups.where("page != component_id").select("page", "component_id").distinct()
+    counted = held.join(groups, "page", "left").select("host", "line", F.coalesce("component_id", "page").alias("page")).distinct()
+    return _over_ratio(counted.groupBy("host", "line").agg(F.count("*").alias("pages")), totals, ratio)
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float, near_copies_once: bool = False) -> DataFrame:
@@ -34,19 +52,17 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     pages have different lines on average, divided by the ratio.
     """
     lines = F.filter(F.split(text_col, "\n"), lambda x: F.trim(x) != "")
-    pages = docs.select(
+    lines = docs.select(
         F.col(f"`{host_col}`").alias("host"),
         F.xxhash64(text_col).alias("page"),
         # One more entry, null, stands for the page itself.
-        F.concat(F.array_distinct(F.transform(lines, _key)), F.array(F.lit(None).cast("long"))).alias("lines"),
+        F.explode(F.concat(F.array_distinct(F.transform(lines, _key)), F.array(F.lit(None).cast("long")))).alias("line"),
     )
-    if near_copies_once:
-        pages = _near_copies_as_one(pages, docs, text_col)
-    pages = pages.select("host", "page", F.explode("lines").alias("line"))
-    counts = stored(pages.distinct().groupBy("host", "line").agg(F.count("*").alias("pages")), "lines")
+    counts = stored(lines.distinct().groupBy("host", "line").agg(F.count("*").alias("pages")), "lines")
     totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
-    common = counts.where((F.col("pages") > 1) & F.col("line").isNotNull())
-    common = common.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") > ratio * F.col("total"))
+    common = _over_ratio(counts.where("line is not null"), totals, ratio)
+    if near_copies_once:
+        common = _in_many_groups(common, lines, totals, docs, text_col, ratio)
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
@@ -56,18 +72,23 @@ def drop_boilerplate(
     """The documents without the lines that over ``ratio`` of their host's pages hold.
 
     Lines compare without outer spaces; blank lines stay, and so does every row, if
-    need be with an empty text. A line on a single page of a host always stays. Rows without host are one host. Null texts stay null. Repeated rows
-    count as one page and come out as often as they went in. All columns stay.
-    With ``near_copies_once`` each group of near duplicates counts as one page, which
-    has every line of any of them; finding the groups takes most of the time then.
+    need be with an empty text. A line on a single page of a host always stays. Rows
+    without host are one host. Null texts stay null. Repeated rows count as one page and
+    come out as often as they went in. All columns stay, whatever their names.
+
+    With ``near_copies_once`` a line counts once for each group of near duplicates that
+    holds it, and is still compared with the number of the host's different texts. Links
+    between pages without any line over the ratio are not looked for.
     """
     lines = boilerplate_lines(docs.where(F.col(f"`{text_col}`").isNotNull()), host_col, text_col, ratio, near_copies_once)
-    found = lines.select(F.struct("host", "lines").alias("boilerplate_of_host"))
-    host, dropped = F.col("boilerplate_of_host.host"), F.col("boilerplate_of_host.lines")
-    joined = docs.join(found, F.col(f"`{host_col}`").eqNullSafe(host) & dropped.isNotNull(), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda x: ~F.array_contains(dropped, _key(x)))
-    text = F.when(dropped.isNull(), F.col(f"`{text_col}`")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text_col, text).select(*[f"`{c}`" for c in docs.columns])
+    # Stored, so that Spark knows how small it is and can leave the pages where they are.
+    found = stored(lines.select(F.struct("host", "lines").alias("of_host")), "boilerplate")
+    docs, renamed, given = numbered(docs)
+    host, text, dropped = renamed[host_col], F.col(renamed[text_col]), F.col("of_host.lines")
+    joined = docs.join(found, _same_host(host, "of_host.host") & dropped.isNotNull(), "left")
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(dropped, _key(x)))
+    text = F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumn(renamed[text_col], text).select(*given)
 
 
 def page_text(html: Column) -> Column:

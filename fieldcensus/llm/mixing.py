@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldcensus.llm.columns import numbered
 from fieldcensus.scratch import stored
 
 #: Documents of a source whose places are summed up together.
@@ -72,12 +73,12 @@ def mix_sources(
     are as many rows. Existing columns of the four names are replaced.
     """
     names = ("mix_tokens", "mix_epoch", "mix_block", "mix_place")
-    docs = docs.drop(*names)
+    docs, renamed, given = numbered(docs.drop(*names))
     docs = docs.withColumns(
         {
-            "mix_tokens": word_count(F.col(f"`{text_col}`").cast("string")),
-            "mix_row": F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]),
-            "mix_source": F.xxhash64(F.col(f"`{source_col}`")),
+            "mix_tokens": word_count(F.col(renamed[text_col]).cast("string")),
+            "mix_row": F.xxhash64(F.lit(seed), *docs.columns),
+            "mix_source": F.xxhash64(renamed[source_col]),
         }
     )
     known = stored(docs.select("mix_source", "mix_tokens", "mix_row"), "mixing")
@@ -120,4 +121,4 @@ def mix_sources(
             "mix_block": F.least(F.floor(passed / F.col("mix_epochs") * blocks), F.lit(blocks - 1)),
             "mix_place": F.xxhash64("mix_row", "mix_epoch"),
         }
-    ).select(*[f"`{c}`" for c in docs.columns if not c.startswith("mix_")], *names)
+    ).select(*given, *names)

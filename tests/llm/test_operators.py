@@ -211,3 +211,25 @@ def test_empty_tables_give_empty_results(spark, name):
         "resampling": lambda: resampling.resample(docs, docs.select("doc_id"), 5),
     }[name]()
     assert result.collect() == []
+
+
+def test_columns_whose_names_clash_stay(spark):
+    docs = spark.createDataFrame([(1, "a\nb", "s"), (2, "a\nc", "s"), (3, "d", "s")], "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", "1 as mix_row", "2 as mix_note", "3 as boilerplate_of_host", "4 as of_host", "5 as in0", "6 as host")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "mix_tokens", "mix_epoch", "mix_block", "mix_place"]
+    kept = line_dedup.drop_boilerplate(docs, ratio=0.5)
+    assert kept.columns == docs.columns and {tuple(r)[1:] for r in kept.collect()} == {(x, "s", 1, 2, 3, 4, 5, 6) for x in "bcd"}
+    assert {tuple(r)[3:9] for r in mixed.collect()} == {(1, 2, 3, 4, 5, 6)}
+
+
+def test_lines_go_by_a_plain_count_of_pages(spark):
+    rng = np.random.default_rng(9)  # made-up lines
+    pages = [(i, "\n".join(f"line {k}" for k in rng.integers(0, 40, rng.integers(0, 9))), f"site {rng.integers(4)}") for i in range(300)]
+    different = {(text, host) for _, text, host in pages}
+    held = Counter((host, line) for text, host in different for line in set(text.split("\n")) if line)
+    sizes = Counter(host for _, host in different)
+    over = {(host, line) for (host, line), n in held.items() if n > 1 and n > 0.12 * sizes[host]}
+    got = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"), ratio=0.12))
+    for i, text, host in pages:
+        assert got[i]["text"] == "\n".join(x for x in text.split("\n") if (host, x) not in over)
