@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder of the session for checkpoints, else its warehouse."""
@@ -29,7 +31,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The frame written once as a table in a new shared folder, and read from there."""
+    """The frame written once as a table in a new shared folder, and read from there.
+
+    Shuffle files of the write are dropped as soon as it ends: nothing reads them again,
+    and a long job would otherwise keep those of all its steps on disk.
+    """
     spark, path = df.sparkSession, scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
