@@ -10,12 +10,8 @@ from fieldcensus.functions.keywords import KeywordRules, keyword_rows
 from fieldcensus.functions.paths import attribute_name, source_element
 from fieldcensus.functions.types import type_label
 
-# Keyword lists that overlap and hold parts of words.
-SAMPLE = KeywordRules.of(
-    "first,last,middle,full,pass,doc,con,pax,date,email,dob",
-    "nam,num,birth,email,dob",
-    "passport,passenger,contact,phone",
-)
+# Keywords that overlap and that other words hold.
+SAMPLE = KeywordRules.of("owner,ice,mail", "label,mail,rank", "crew,harbour")
 
 
 def test_type_labels():
@@ -57,21 +53,18 @@ def test_source_element_and_attribute(spark):
 
 def test_classifier_table(spark):
     expected = {
-        ".phone.number": "Y",
-        ".phone.home.num": "Y",
-        ".phoneNumber": "N",
-        ".number.phone": "N",
-        ".phone.number.kind": "N",
-        ".email": "Y",
-        ".updateNumber": "Y",
-        ".containerName": "Y",
-        ".name": "N",
-        ".ssn": "N",
-        ".address": "N",
-        ".secondName": "Y",
-        ".passName.age": "Y",
-        ".passport.age": "N",
-        ".contactPhone.home": "N",
+        ".crew.label": "Y",
+        ".crew.deck.rank": "Y",
+        ".crewLabel": "N",
+        ".label.crew": "N",
+        ".harbour.label.kind": "N",
+        ".mail": "Y",
+        ".serviceLabel": "Y",
+        ".OWNER.rank": "Y",
+        ".label": "N",
+        ".owner": "N",
+        ".owner.labelled": "Y",
+        ".harbour.owner": "N",
     }
     df = spark.createDataFrame([(n, "StringType") for n in expected], "name string, DATA_TYPE string")
     got = {
@@ -91,7 +84,7 @@ def test_rules_separately(spark):
 
 def test_containers_and_other_types_are_not_classified(spark):
     df = spark.createDataFrame(
-        [(".email", "ArrayType(StringType,true)"), (".email", "DoubleType"), (".email", "LongType")],
+        [(".mail", "ArrayType(StringType,true)"), (".mail", "DoubleType"), (".mail", "LongType")],
         "name string, DATA_TYPE string",
     )
     got = [r["f"] for r in df.select(personal_data_flag("name", "DATA_TYPE", SAMPLE).alias("f")).collect()]
