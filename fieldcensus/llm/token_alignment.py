@@ -33,9 +33,6 @@ PAIRS_AT_ONCE = 8_000_000
 CHUNK, ADDED_AT_ONCE = 1 << 16, 32
 #: Pairs that a task gathers before it passes their counts on.
 _GATHERED = 2_000_000
-#: Both tokenizers start anew at a single space between words, so words can be cut once and remembered.
-_GAP = re.compile(r" (?<=\S )(?=\S)")
-_REMEMBERED = 200_000
 #: White space of this length is more than the fast encoder's pattern search can take.
 _LONG_SPACE = re.compile(r"\s{50000}")
 
@@ -92,33 +89,15 @@ class TokenizerPair:
         none = np.zeros(0, np.int64)
         if not text:
             return none, none
-        parts = [self._parts.get(x) or self._cut_part(x) for x in (_GAP.split(text) if self._in_parts else [text])]
-        if not all(fits for _, _, fits in parts):
-            return none, none
-        return np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
-
-    @cached_property
-    def _in_parts(self) -> bool:
-        """Whether no piece of B goes on after a word's end; A's word pattern never does."""
-        return not any(b" " in p.lstrip(b" ") for p in self._b[1])
-
-    @cached_property
-    def _parts(self) -> dict[str, tuple[np.ndarray, np.ndarray, bool]]:
-        return {}
-
-    def _cut_part(self, text: str) -> tuple[np.ndarray, np.ndarray, bool]:
         model, pieces = self._b
         b, spaced = model.encode(text), f" {text}"
+        if b"".join(map(pieces.__getitem__, b)) != spaced.encode():
+            return none, none
         if len(text) > 50_000 and _LONG_SPACE.search(text):
             a = np.array(self._a_for_long_space.encode(spaced, add_special_tokens=False).ids)
         else:
             a = self._a[0].encode_to_numpy(spaced, disallowed_special=())
-        made = a.astype(np.int64), np.array(b, np.int64), b"".join(map(pieces.__getitem__, b)) == spaced.encode()
-        if len(self._parts) >= _REMEMBERED:
-            self._parts.clear()
-        if len(text) < 100:
-            self._parts[text] = made
-        return made
+        return a.astype(np.int64), np.array(b, np.int64)
 
 
 class Aligned:
@@ -131,7 +110,8 @@ class Aligned:
         size_a, size_b = tokenizers.sizes
         # Bytes are counted through the whole batch, and both tokenizers end at the end of each text.
         self.ends_a, self.ends_b = np.cumsum(size_a[self.a]), np.cumsum(size_b[self.b])
-        ends = np.union1d(self.ends_a, self.ends_b)
+        ends = np.sort(np.concatenate([self.ends_a, self.ends_b]), kind="stable")  # merges two sorted runs
+        ends = ends[np.diff(ends, prepend=-1) > 0]
         at_a, at_b = np.searchsorted(self.ends_a, ends), np.searchsorted(self.ends_b, ends)
         self.span, self.pair = len(size_a) * len(size_b), self.a[at_a] * len(size_b) + self.b[at_b]
         self.doc = np.repeat(np.arange(len(texts)), self.n_a)[at_a]
