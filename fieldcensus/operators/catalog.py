@@ -151,6 +151,7 @@ class _Leaf:
     label: str
     dtype: T.DataType | None  # None for containers
     expr: Column | None  # per-row value (first non-null by element position)
+    filled: Column  # whether the row has a non-null value, or container, there
     element_row: bool = False  # string-array element rows appear only with a value
 
 
@@ -188,18 +189,20 @@ def _walk_table(
     if not listed(dt, types):
         return
     label = type_label(dt)
+    first = _first_present(v) if in_array else v
     if isinstance(dt, T.StructType):
-        leaves.append(_Leaf(name, parent, label, None, None))
+        leaves.append(_Leaf(name, parent, label, None, None, first.isNotNull()))
         for f in dt.fields:
             child = F.transform(v, _getter(f.name)) if in_array else v.getField(f.name)
             _walk_table(f.dataType, child, in_array, f"{name}.{f.name}", own, f.name, types, leaves, maps)
         return
     if isinstance(dt, T.ArrayType):
-        leaves.append(_Leaf(name, parent, label, None, None))
+        leaves.append(_Leaf(name, parent, label, None, None, first.isNotNull()))
         elems = F.flatten(_non_null_items(v)) if in_array else v
         et = dt.elementType
         if isinstance(et, T.StringType):
-            leaves.append(_Leaf(name, own, type_label(et), et, _first_present(elems), element_row=True))
+            element = _first_present(elems)
+            leaves.append(_Leaf(name, own, type_label(et), et, element, element.isNotNull(), element_row=True))
         elif isinstance(et, T.StructType):
             for f in et.fields:
                 child = F.transform(elems, _getter(f.name))
@@ -209,7 +212,7 @@ def _walk_table(
             maps.append(_MapField(name, own, et.valueType, entries))
         return
     if isinstance(dt, T.MapType):
-        leaves.append(_Leaf(name, parent, label, None, None))
+        leaves.append(_Leaf(name, parent, label, None, None, first.isNotNull()))
         entries = (
             F.flatten(F.transform(_non_null_items(v), lambda m: F.map_entries(m)))
             if in_array
@@ -217,7 +220,7 @@ def _walk_table(
         )
         maps.append(_MapField(name, own, dt.valueType, entries))
         return
-    leaves.append(_Leaf(name, parent, label, dt, _first_present(v) if in_array else v))
+    leaves.append(_Leaf(name, parent, label, dt, first, first.isNotNull()))
 
 
 KEY_OBS = T.StructType(
@@ -227,6 +230,7 @@ KEY_OBS = T.StructType(
         T.StructField("DATA_TYPE", T.StringType()),
         T.StructField("value", T.StringType()),
         T.StructField("pos", T.IntegerType()),
+        T.StructField("filled", T.BooleanType()),
     ]
 )
 
@@ -263,6 +267,7 @@ def _value_observations(
             F.lit(type_label(dt)).alias("DATA_TYPE"),
             v.alias("value"),
             pos.cast("int").alias("pos"),
+            value.isNotNull().alias("filled"),
         )
 
     if isinstance(dt, T.StructType):
@@ -296,8 +301,8 @@ def _observation(m: _MapField, types: str):
     return obs
 
 
-def key_observations(framed: DataFrame, maps: list[_MapField], types: str) -> DataFrame:
-    """One row per map entry: (name, parent, DATA_TYPE, value, pos, __scan_order)."""
+def row_key_observations(maps: list[_MapField], types: str) -> Column | None:
+    """A row's map entries as one array of (name, parent, DATA_TYPE, value, pos, filled); None without maps."""
     parts = []
     for m in maps:
         if not listed(m.value_type, types):
@@ -310,7 +315,14 @@ def key_observations(framed: DataFrame, maps: list[_MapField], types: str) -> Da
         )
     if not parts:
         return None
-    allobs = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def key_observations(framed: DataFrame, maps: list[_MapField], types: str) -> DataFrame | None:
+    """One row per map entry: (name, parent, DATA_TYPE, value, pos, filled, __scan_order)."""
+    allobs = row_key_observations(maps, types)
+    if allobs is None:
+        return None
     return framed.select(F.explode(allobs).alias("o"), F.col(ORDER_COL)).select("o.*", ORDER_COL)
 
 
