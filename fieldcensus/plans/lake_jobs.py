@@ -42,6 +42,7 @@ from fieldcensus.plans.job import (
     tags_of,
 )
 from fieldcensus.plans.maintenance import union_inventories
+from fieldcensus.plans.references import discover_references
 from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
 from fieldcensus.plans.value_reports import fill_profile, hidden_personal_values, personal_values
 from fieldcensus.scratch import scratch_dir, stored
@@ -569,6 +570,12 @@ def lake_fill_profile(spark: SparkSession, lake: str) -> DataFrame:
     return _per_table(spark, lake, LAKE_TABLES, fill_profile)
 
 
+def lake_references(spark: SparkSession, lake: str) -> DataFrame:
+    """Which columns of the lake hold values of another table's key, though no schema says so."""
+    names = (*LAKE_TABLES, "booking_messages_v1", *SHARED_TABLES)
+    return discover_references({n: read_table(spark, lake, n) for n in names})
+
+
 def lake_hidden_personal_values(spark: SparkSession, lake: str) -> DataFrame:
     """Fields that the nightly keywords leave unflagged although they hold addresses or phone numbers."""
     rules = job_rules(spark, lake, NIGHTLY)
