@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):
