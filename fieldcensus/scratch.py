@@ -13,7 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of a write. Shuffle files are dropped as soon as it ends: nothing reads them again,
+#: and a long job would otherwise keep those of all its steps on disk. Python workers get rows
+#: in short batches, since a batch of long texts is held by both Spark and the worker.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,16 +37,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The frame written once as a table in a new shared folder, and read from there.
-
-    Shuffle files of the write are dropped as soon as it ends: nothing reads them again,
-    and a long job would otherwise keep those of all its steps on disk.
-    """
+    """The frame written once as a table in a new shared folder, and read from there."""
     spark, path = df.sparkSession, scratch_dir(df.sparkSession, purpose)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {k: spark.conf.get(k) for k in _WHILE_WRITING}
+    for k, v in _WHILE_WRITING.items():
+        spark.conf.set(k, v)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     return spark.read.schema(df.schema).parquet(path)
