@@ -44,7 +44,7 @@ from fieldcensus.plans.job import (
 from fieldcensus.plans.maintenance import union_inventories
 from fieldcensus.plans.references import discover_references
 from fieldcensus.plans.summaries import personal_field_counts, personal_field_report, sampling_gaps
-from fieldcensus.plans.value_reports import fill_profile, hidden_personal_values, personal_values
+from fieldcensus.plans.value_reports import fill_profile, hidden_personal_values, personal_values, value_shapes
 from fieldcensus.scratch import scratch_dir, stored
 from fieldcensus.sources.manifest import (
     JobConfig,
@@ -570,6 +570,11 @@ def lake_fill_profile(spark: SparkSession, lake: str) -> DataFrame:
     return _per_table(spark, lake, LAKE_TABLES, fill_profile)
 
 
+def lake_value_shapes(spark: SparkSession, lake: str) -> DataFrame:
+    """The formats that text values of the lake's own datasets follow, to spot mixed notations and placeholders."""
+    return _per_table(spark, lake, LAKE_TABLES, value_shapes)
+
+
 def lake_references(spark: SparkSession, lake: str) -> DataFrame:
     """Which columns of the lake hold values of another table's key, though no schema says so."""
     names = (*LAKE_TABLES, "booking_messages_v1", *SHARED_TABLES)

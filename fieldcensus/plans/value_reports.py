@@ -62,3 +62,23 @@ def personal_values(df: DataFrame, person: str, record_id: str, rules: KeywordRu
     found = rows.select(F.col(person).alias("person"), F.struct(record_id).alias("record"), F.inline(row_values(df.schema)))
     flagged = found.where("SAMPLE_DATA is not null").where(personal_data_flag("name", "DATA_TYPE", rules) == "Y")
     return flagged.groupBy("person", "name", F.col("SAMPLE_DATA").alias("value")).agg(F.countDistinct("record").alias("records"))
+
+
+def value_shapes(df: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """(name, shape, shape_values, field_values): the formats that values of each text field follow.
+
+    In a shape every digit is 9, a run of upper-case or title-case letters A, and a run of
+    other letters a; all else stays, so '12 Elm LANE' has the shape '99 Aa A'. Shapes of
+    less than ``least_share`` of a field's non-null values are left out. Each array element
+    and map value counts by itself.
+    """
+    values = df.select(F.inline(row_values(df.schema, T.StringType))).where("SAMPLE_DATA is not null")
+    small = F.regexp_replace("SAMPLE_DATA", r"[\p{Ll}\p{Lm}\p{Lo}]+", "a")
+    shape = F.regexp_replace(F.regexp_replace(small, r"[\p{Lu}\p{Lt}]+", "A"), r"\p{Nd}", "9")
+    counts = values.groupBy("name", shape.alias("shape")).agg(F.count("*").alias("shape_values"))
+    # Free text has about as many shapes as values, so a field's total is summed in tasks and joined back.
+    totals = counts.groupBy("name").agg(F.sum("shape_values").alias("field_values"))
+    share = F.lit(str(least_share)).cast("decimal(9,8)")
+    return counts.join(totals, "name").where(F.col("shape_values") >= F.col("field_values") * share).select(
+        "name", "shape", "shape_values", "field_values"
+    )

@@ -3,7 +3,8 @@
 import datetime
 import math
 import re
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 
 from pyspark.sql import types as T
 
@@ -67,6 +68,34 @@ def test_fill_profile_counts_every_row(spark, lake):
     assert got == expected
 
 
+def shape_of(text):
+    signs = {"Nd": "9", "Lu": "A", "Lt": "A", "Ll": "a", "Lm": "a", "Lo": "a"}
+    shape = []
+    for c in text:
+        kind = signs.get(unicodedata.category(c))
+        # Only letters shrink, and only beside letters: an A never follows another.
+        if kind in (None, "9") or not shape or shape[-1] != (kind, True):
+            shape.append((kind or c, kind in ("A", "a")))
+    return "".join(c for c, _ in shape)
+
+
+def test_value_shapes_count_every_value(spark, lake):
+    assert [shape_of(x) for x in ("12 Elm LANE", "", "ǅé٣-ß")] == ["99 Aa A", "", "Aa9-a"]
+    expected = {}
+    for name in lake_jobs.LAKE_TABLES:
+        schema, rows = table(spark, lake, name)
+        shapes = defaultdict(Counter)
+        for row in rows:
+            for path, _, value in leaves(row, schema):
+                if isinstance(value, str):
+                    shapes[path][shape_of(value)] += 1
+        for path, found in shapes.items():
+            total = sum(found.values())
+            expected |= {(name, path, s): (n, total) for s, n in found.items() if 100 * n >= total}
+    got = [tuple(r) for r in lake_jobs.lake_value_shapes(spark, lake).collect()]
+    assert {r[:3]: r[3:] for r in got} == expected and len(got) == len(expected)
+
+
 def test_hidden_personal_values_are_found_in_every_row(spark, lake):
     rules, expected = lake_jobs.job_rules(spark, lake, lake_jobs.NIGHTLY), {}
     for name in (*lake_jobs.LAKE_TABLES, "documents", "pages", "conversations", "events"):
