@@ -90,14 +90,7 @@ class StreamingInventory:
         return None if path is None else self.spark.read.parquet(path)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Leaves and map keys each read the micro-batch; keep it for the one batch.
-        batch.persist()
-        try:
-            self._merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        # Leaves and map keys each read the micro-batch from its files: kept rows are about ten times larger.
         partials = table_partials(batch, self.types)
         previous = self._latest_before(batch_id)
         if previous is not None:

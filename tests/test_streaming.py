@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from fieldcensus.functions.keywords import KeywordRules
-from fieldcensus.operators.catalog import table_records
+from fieldcensus.operators.catalog import table_partials, table_records
 from fieldcensus.plans.inventory import LineageTags, inventory_dataframe
+from fieldcensus.streaming import field_catalog
 from fieldcensus.streaming.field_catalog import StreamingInventory, file_stream
 from fieldcensus.streaming.map_keys import MapKeyTracker, map_key_activity
 
@@ -69,3 +70,17 @@ def test_table_scope_ignores_replays(spark):
     df = spark.createDataFrame(rows, "m map<string,string>, s string").coalesce(1)
     once = sorted(map(tuple, table_records(df.limit(2)).collect()))
     assert sorted(map(tuple, table_records(df).collect())) == once
+
+
+def test_rows_of_a_batch_are_read_from_their_files_and_not_kept(spark, lake, scratch, monkeypatch):
+    levels = []
+
+    def partials(batch, types):
+        levels.append(batch.storageLevel)
+        return table_partials(batch, types)
+
+    monkeypatch.setattr(field_catalog, "table_partials", partials)
+    path = os.path.join(lake, "booking_messages.parquet")
+    keeper = StreamingInventory(spark, os.path.join(scratch, "state"), RULES, TAGS)
+    keeper.start(file_stream(spark, path, spark.read.parquet(path).schema)).awaitTermination()
+    assert [(x.useMemory, x.useDisk) for x in levels] == [(False, False)]
