@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcensus.llm import bpe, language, line_dedup, mixing, ngram_join
+from fieldcensus.operators.order import has_row_index, is_whole_files, scan_order
 from fieldcensus.scratch import stored
 
 #: A document whose language is less certain than this is taken for noise.
@@ -35,9 +36,12 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, lake: str) ->
     """One document, that with the smallest id, of each group of near duplicates.
 
     Ids may be missing or repeated, so each row has a key of its own, ordered by id with missing ones last.
+    Rows of files are told apart by their place there, and others are numbered in a stored copy.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    keyed = stored(docs.withColumn("row_key", key), "keyed")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", scan_order(docs).alias("row"))
+    keyed = docs.withColumn("row_key", key)
+    if not (is_whole_files(docs) and has_row_index(docs)):
+        keyed = stored(keyed, "keyed")
     groups = ngram_join.near_duplicates(keyed, id_col="row_key")
     copies = groups.where("row_key != component_id").select("row_key")
     return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)

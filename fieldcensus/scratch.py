@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Settings of a write. Shuffle files are dropped as soon as it ends: nothing reads them again,
 #: and a long job would otherwise keep those of all its steps on disk. Python workers get rows
-#: in short batches, since a batch of long texts is held by both Spark and the worker.
+#: in short batches, since a batch of long texts is held by both Spark and the worker. Generated
+#: methods over 8000 bytes, as for a join that compares sketches, are split up, since the JVM
+#: would not compile them and interpret them for every row.
 _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -1,9 +1,12 @@
 """Stages of the corpus pipeline on small made-up texts."""
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fieldcensus.llm import mixing
+from fieldcensus.scratch import stored
 
 
 def test_mixed_documents_come_in_the_order_of_their_blocks(spark):
@@ -27,6 +30,22 @@ def test_one_document_stays_of_each_group_whatever_the_ids(spark):
     assert (1, text(0, 1)) in [tuple(r) for r in kept]
 
 
+def test_documents_of_files_are_not_copied_to_number_them(spark, scratch, monkeypatch):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "g h i j k l"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    monkeypatch.delattr(corpus_pipeline, "stored")
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (2, None), (None, "g h i j k l")]
+
+
+def test_intermediate_tables_are_written_by_methods_that_the_jvm_compiles(spark):
+    def limit(batches):
+        for _ in batches:
+            yield pa.record_batch([[int(TaskContext.get().getLocalProperty("spark.sql.codegen.hugeMethodLimit"))]], ["size"])
+
+    assert {r["size"] for r in stored(spark.range(1).mapInArrow(limit, "size long"), "limits").collect()} == {8000}
+
+
 def test_near_copies_keep_the_lines_they_share(spark):
     shared = "\n".join(" ".join(f"word{line}x{k}" for k in range(20)) for line in range(5))
     texts = [f"{shared}\ncopy {i}" for i in range(100)] + [f"Menu\nstory {i} of its own" for i in range(200)]
