@@ -58,7 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
     """Token ids of every document."""
-    return bpe.encode_documents(docs, bpe.load_codec()).select("doc_id", "source", "token_ids")
+    tokens = bpe.encode_documents(docs.select("doc_id", "source", "text"), bpe.load_codec(), ids_col="text")
+    return tokens.withColumnRenamed("text", "token_ids")
 
 
 STAGES = [

@@ -3,7 +3,8 @@
 A text is cut at the vocabulary's special tokens and then into words. Each word
 becomes a doubly linked list of byte symbols with a heap of merge candidates, by
 rank and then position; candidates whose symbols have changed since are skipped.
-Words repeat, so each task remembers the ids of words it has encoded. Decoding
+In short words the next candidate is found by looking at all of them, which is faster.
+Words repeat, so each task remembers the ids of words it has met lately. Decoding
 concatenates vocabulary strings.
 """
 
@@ -26,7 +27,9 @@ from fieldcensus.llm.words import slices
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The word pattern that byte-level vocabularies of this kind are made with.
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a task remembers, in two halves: when the newer one is full, the older one is forgotten.
+REMEMBERED_WORDS = 100_000
+_SHORT = 64
 
 
 def _byte_letters() -> list[str]:
@@ -41,7 +44,8 @@ class BytePairCodec:
 
     def __init__(self, spec: str):
         self.spec = spec
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def __reduce__(self):
         return BytePairCodec, (self.spec,)
@@ -50,55 +54,76 @@ class BytePairCodec:
     def tables(self):
         spec = json.loads(self.spec)
         vocab, letters = spec["model"]["vocab"], _byte_letters()
-        merges = {}
+        merges, made = {}, []
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            merges.setdefault((vocab[a], vocab[b]), (rank, vocab[a + b]))
+            merges.setdefault((vocab[a], vocab[b]), rank)
+            made.append(vocab[a + b])
         special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         value = {letter: b for b, letter in enumerate(letters)}
         strings = {i: bytes(value[c] for c in s) for s, i in vocab.items() if s not in special}
         strings |= {i: s.encode() for s, i in special.items()}
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or "(?!)")
-        return [vocab[x] for x in letters], merges, special, strings, cut, regex.compile(WORD)
+        return [vocab[x] for x in letters], (merges, made), special, strings, cut, regex.compile(WORD)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
-        first, merges = self.tables[:2]
+        first, (merges, made) = self.tables[:2]
         ids: list[int] = [first[b] for b in word]
+        if len(ids) <= _SHORT:
+            return self._merge_short(ids, merges, made)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        heap = [(merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapq.heapify(heap)
         while heap:
-            _, merged, i, pair = heapq.heappop(heap)
+            rank, i, pair = heapq.heappop(heap)
             j = after[i]
             if ids[i] != pair[0] or j >= len(ids) or ids[j] != pair[1]:
                 continue  # stale: one of the two symbols has been merged since
-            ids[i], ids[j] = merged, -1
+            ids[i], ids[j] = made[rank], -1
             after[i] = after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for k in (before[i], i):
                 if k >= 0 and after[k] < len(ids) and (new := (ids[k], ids[after[k]])) in merges:
-                    heapq.heappush(heap, (*merges[new], k, new))
+                    heapq.heappush(heap, (merges[new], k, new))
         return [x for x in ids if x >= 0]
 
+    @staticmethod
+    def _merge_short(ids: list[int], merges: dict[tuple[int, int], int], made: list[int]) -> list[int]:
+        none = len(made)
+        ranks = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            ids[i : i + 2] = [made[rank]]
+            del ranks[i]
+            for k in (i - 1, i):
+                if 0 <= k < len(ranks):
+                    ranks[k] = merges.get((ids[k], ids[k + 1]), none)
+        return ids
+
+    def remembered(self, word: str) -> bytes:
+        """The ids of one word as the bytes of 32-bit numbers, which take less memory than an array."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.older_words.get(word)
+            if ids is None:
+                ids = np.array(self.merge(word.encode("utf-8", "replace")), np.int32).tobytes()
+            if len(word) < 100:
+                if len(self.words) >= REMEMBERED_WORDS // 2:
+                    self.older_words, self.words = self.words, {}
+                self.words[word] = ids
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
         _, _, special, _, cut, word = self.tables
         found, start = [], 0
         for m in [*cut.finditer(text), None]:
-            for w in word.findall(text, start, m.start() if m else len(text)):
-                ids = self.words.get(w)
-                if ids is None:
-                    if len(self.words) >= REMEMBERED_WORDS:
-                        self.words.clear()
-                    ids = np.array(self.merge(w.encode("utf-8", "replace")), np.int32)
-                    if len(w) < 100:
-                        self.words[w] = ids
-                found.append(ids)
+            found += map(self.remembered, word.findall(text, start, m.start() if m else len(text)))
             if m:
-                found.append(np.array([special[m[0]]], np.int32))
+                found.append(np.int32(special[m[0]]).tobytes())
                 start = m.end()
-        return np.concatenate(found) if found else np.zeros(0, np.int32)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.tables[3].__getitem__, ids)).decode("utf-8", "replace")
@@ -112,9 +137,8 @@ def load_codec(path: str | None = None) -> BytePairCodec:
 
 def _with_column(df: DataFrame, source: str, name: str, kind: str, build) -> DataFrame:
     """The frame with one more column (or a replaced one), made from column ``source`` batch by batch."""
-    kept = df.drop(name)
-    columns = [F.col(f"`{c}`") for c in kept.columns]
-    rows = kept.select(F.struct(*columns).alias("row"), df[f"`{source}`"].alias("given"))
+    columns = [F.col(f"`{c}`") for c in df.drop(name).columns]
+    rows = df.select(F.struct(*columns).alias("row"), df[f"`{source}`"].alias("given"))
 
     def run(batches):
         for batch in slices(batches):

@@ -52,3 +52,10 @@ def test_near_copies_keep_the_lines_they_share(spark):
     docs = spark.createDataFrame([(i, "site", text) for i, text in enumerate(texts)], "doc_id long, source string, text string")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_site_boilerplate(spark, docs, "").collect()}
     assert [got[i] for i in range(300)] == [text.removeprefix("Menu\n") for text in texts]
+
+
+def test_token_ids_take_the_place_of_the_text(spark):
+    docs = spark.createDataFrame([(1, "a", "hello"), (None, None, None)], "doc_id long, source string, text string")
+    got = corpus_pipeline.encode(spark, docs, "")
+    assert got.columns == ["doc_id", "source", "token_ids"]
+    assert [(r["doc_id"], r["source"], len(r["token_ids"]) > 0) for r in got.collect()] == [(1, "a", True), (None, None, False)]

@@ -42,6 +42,21 @@ def test_tokens_equal_the_tokenizers_library_and_decode_back(spark):
         assert rows[i]["decoded"] == (text or "") and rows[i]["text"] == text and rows[i]["row"] == "a"
 
 
+def test_codec_remembers_few_words_and_keeps_frequent_ones(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 1000)
+    codec, known = bpe.load_codec(), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    merged, merge = [], codec.merge
+    monkeypatch.setattr(codec, "merge", lambda word: merged.append(word) or merge(word))
+    for i in range(300):  # made-up words, one of them in every text
+        text = " often " + " ".join(f"w{chr(97 + k)}{'xyz'[i % 3] * (i // 3 + 1)}q" for k in range(10))
+        assert codec.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
+    assert merged.count(b" often") == 1
+    assert len(codec.words) + len(codec.older_words) <= 1000
+
+
+
 def test_languages_are_told_apart_on_rows_kept_out(spark):
     rng = np.random.default_rng(1)
     parts = {"xa": ["ta", "ko", "ri", "mu"], "xb": ["sch", "lung", "eß", "ter"], "xc": ["ción", "los", "que", "ña"]}
