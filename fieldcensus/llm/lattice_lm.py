@@ -3,7 +3,8 @@
 The pieces are those of an existing byte-level vocabulary. Each word is a lattice of all
 its cuts into pieces, and a forward recursion in log space adds up their probabilities.
 The pieces' first scores follow their rank in the vocabulary; they are then re-estimated
-from how often each piece is expected in all words of the training texts.
+from how often each piece is expected in all words of the training texts. The lattices of
+many short words are worked through together, one place at a time; long words go one by one.
 
 A plain word model with additive smoothing is computed beside it. Its most frequent words,
 ``FREQUENT_WORDS`` at most, are sent to all tasks; the other words of a text are looked up
@@ -18,7 +19,9 @@ import math
 import os
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ from fieldcensus.scratch import stored
 FREQUENT_WORDS = 250_000
 SMOOTHING = 0.1
 _HELD_WORDS = 500_000
+#: Bytes of a word that is worked through together with others, and how many words at a time.
+_SHORT, _TOGETHER = 64, 2000
 #: The end of a text among the words, none of which is empty.
 END = b""
 
@@ -78,6 +83,76 @@ class PieceLattice:
                     into[text[i:j]] += part
 
 
+    @cached_property
+    def trie(self) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """All beginnings of pieces, their scores, and the steps between them: sorted (beginning * 256 + byte), next one."""
+        numbers = {b"": 0}
+        for piece in self.scores:
+            for j in range(1, len(piece) + 1):
+                numbers.setdefault(piece[:j], len(numbers))
+        names = list(numbers)
+        steps = np.array([numbers[p[:-1]] * 256 + p[-1] for p in names[1:]], np.int64)
+        order = np.argsort(steps)
+        return names, np.array([self.scores.get(p, -np.inf) for p in names]), steps[order], order + 1
+
+    def score_words(self, words: list[bytes]) -> list[float]:
+        """The log probability of each word."""
+        short = [w for w in words if 0 < len(w) <= _SHORT]
+        found = iter(Lattices(self, short).scores().tolist() if short else [])
+        return [next(found) if 0 < len(w) <= _SHORT else self.score(w) for w in words]
+
+
+class Lattices:
+    """The lattices of several words, side by side. A word of n bytes has n + 2 places, as its pieces begin with a space."""
+
+    def __init__(self, pieces: PieceLattice, words: list[bytes]):
+        _, scores, steps, after = pieces.trie
+        text = np.frombuffer(b"".join([b" " + w for w in words]), np.uint8)
+        sizes = np.array([len(w) + 1 for w in words])
+        ends = np.cumsum(sizes)
+        word, left = np.repeat(np.arange(len(words)), sizes), np.repeat(ends, sizes) - np.arange(len(text))
+        self.first, self.last = ends - sizes + np.arange(len(words)), ends + np.arange(len(words))
+        at, node, edges = np.arange(len(text)), np.zeros(len(text), np.int64), []
+        for size in range(1, pieces.longest + 1):
+            inside = left[at] >= size
+            at, node = at[inside], node[inside]
+            wanted = node * 256 + text[at + size - 1]
+            step = np.minimum(np.searchsorted(steps, wanted), len(steps) - 1)
+            known = steps[step] == wanted
+            at, node = at[known], after[step[known]]
+            if not len(at):
+                break
+            whole = scores[node] > -np.inf
+            start = at[whole] + word[at[whole]]
+            edges.append((start, start + size, node[whole]))
+        start, end, node = map(np.concatenate, zip(*edges, strict=True))
+        place = np.arange(self.last[-1] + 1) - np.repeat(self.first, sizes + 1)
+        order = np.lexsort((end, place[end]))
+        self.start, self.end, self.node = start[order], end[order], node[order]
+        self.score = scores[self.node]
+        self.cuts = np.searchsorted(place[self.end], np.arange(1, sizes.max() + 2))
+        self.total = np.zeros(len(place))
+        for i, j in zip(self.cuts, self.cuts[1:]):
+            terms, to = self.total[self.start[i:j]] + self.score[i:j], self.end[i:j]
+            heads = np.flatnonzero(np.diff(to, prepend=-1))
+            most = np.maximum.reduceat(terms, heads)
+            parts = np.exp(terms - np.repeat(most, np.diff(heads, append=len(to))))
+            self.total[to[heads]] = most + np.log(np.add.reduceat(parts, heads))
+
+    def scores(self) -> np.ndarray:
+        return self.total[self.last]
+
+    def expected(self, times: np.ndarray) -> np.ndarray:
+        """How often each beginning in the trie is expected as a piece, if the words occur so many times."""
+        share = np.zeros(len(self.total))  # of the occurrences, those with a cut at each place
+        share[self.last] = times
+        parts = np.exp(self.total[self.start] + self.score - self.total[self.end])
+        for i, j in zip(self.cuts[-2::-1], self.cuts[:0:-1]):
+            parts[i:j] *= share[self.end[i:j]]
+            np.add.at(share, self.start[i:j], parts[i:j])
+        return np.bincount(self.node, parts)
+
+
 def load_pieces(path: str | None = None) -> PieceLattice:
     """The pieces of a rank file; by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
@@ -114,9 +189,9 @@ def _with_scores(words: DataFrame, pieces: PieceLattice, below: float) -> DataFr
     shared = words.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches):
-        for batch in batches:
-            scores = [shared.value.score(w) / math.log(10) for w in batch.column(0).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "cut"])
+        for batch in slices(batches, _TOGETHER):
+            scores = np.array(shared.value.score_words(batch.column(0).to_pylist()), np.float64) / math.log(10)
+            yield pa.record_batch([*batch.columns, pa.array(scores)], ["word", "n", "cut"])
 
     plain = F.log10((F.col("n") + SMOOTHING) / below)
     return words.mapInArrow(run, "word binary, n long, cut double").withColumn("plain", plain)
@@ -128,10 +203,21 @@ def fit_pieces(words: DataFrame, pieces: PieceLattice) -> PieceLattice:
 
     def run(batches):
         found: dict[bytes, float] = defaultdict(float)
-        for batch in batches:
+        names = shared.value.trie[0]
+        counts = np.zeros(len(names))
+        for batch in slices(batches, _TOGETHER):
+            short = []
             for word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if word:
+                if len(word) > _SHORT:
                     shared.value.expected(word, n, found)
+                elif word:
+                    short.append((word, n))
+            if short:
+                words, times = zip(*short, strict=True)
+                more = Lattices(shared.value, words).expected(np.array(times))
+                counts[: len(more)] += more
+        for i in np.flatnonzero(counts).tolist():
+            found[names[i]] += counts[i]
         yield pa.record_batch([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.float64())], ["piece", "n"])
 
     rows = words.select("word", "n").mapInArrow(run, "piece binary, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()

@@ -146,6 +146,18 @@ def test_text_probability_sums_over_all_cuts(spark):
         assert rows[i]["train_tokens"] == counts.total() and -math.inf < rows[i]["score"] < 0
 
 
+def test_words_scored_together_equal_words_scored_alone():
+    pieces, rng = lattice_lm.load_pieces(), np.random.default_rng(5)
+    words = [bytes(rng.choice(list(b"aeinstr\xc3\xa9"), n)) for n in [1, 2, 64, 65, 300, *rng.integers(1, 30, 200)]] + [b"", b"the"]
+    assert np.allclose(pieces.score_words(words), [pieces.score(w) for w in words], rtol=1e-12)
+    short = [w for w in words if 0 < len(w) <= 64]
+    times, alone = rng.integers(1, 9, len(short)), Counter()
+    for word, n in zip(short, times.tolist(), strict=True):
+        pieces.expected(word, n, alone)
+    together = lattice_lm.Lattices(pieces, short).expected(times)
+    assert np.allclose(together, [alone[p] for p in pieces.trie[0][: len(together)]], rtol=1e-9)
+
+
 def test_neighbours_equal_comparison_with_all(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(300, 8)).astype(np.float32)
