@@ -1,10 +1,10 @@
 """How the tokens of two tokenizers correspond: aligned by bytes, with corpus-wide counts of pairs.
 
 Both tokenizers cut the same bytes. Where both cut, a group of tokens ends; tokens of
-the two whose bytes overlap are linked. A first pass finds which pairs of ids are linked
-in each document. The different pairs get numbers from a minimal perfect hash, so the
-documents that hold each are counted in dense vectors, which tasks add up in a tree. A
-second pass aligns the documents again and looks the counts up.
+the two whose bytes overlap are linked. Each text is cut once, and its ids are stored. A first
+pass over them finds which pairs of ids are linked in each document. The different pairs get
+numbers from a minimal perfect hash, so the documents that hold each are counted in dense
+vectors, which tasks add up in a tree. A second pass aligns the ids again and looks the counts up.
 
 The hash with its keys and counts is sent to every task. Its size is bounded: beyond
 ``PAIRS_AT_ONCE`` different pairs, the ids of the first tokenizer are dealt into slices,
@@ -101,12 +101,11 @@ class TokenizerPair:
 
 
 class Aligned:
-    """A batch of texts, cut by both tokenizers and linked; arrays run over all texts in order."""
+    """A batch of texts, given as their ids of A and of B, and linked; arrays run over all texts in order."""
 
-    def __init__(self, tokenizers: TokenizerPair, texts: list[str | None]):
-        cuts = [tokenizers.cut(x) for x in texts]
-        self.n_a, self.n_b = (np.array([len(c[i]) for c in cuts], np.int64) for i in (0, 1))
-        self.a, self.b = (np.concatenate([c[i] for c in cuts]) for i in (0, 1))
+    def __init__(self, tokenizers: TokenizerPair, a: pa.ListArray, b: pa.ListArray):
+        self.n_a, self.n_b = (np.diff(x.offsets.to_numpy()).astype(np.int64) for x in (a, b))
+        self.a, self.b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
         size_a, size_b = tokenizers.sizes
         # Bytes are counted through the whole batch, and both tokenizers end at the end of each text.
         self.ends_a, self.ends_b = np.cumsum(size_a[self.a]), np.cumsum(size_b[self.b])
@@ -114,7 +113,7 @@ class Aligned:
         ends = ends[np.diff(ends, prepend=-1) > 0]
         at_a, at_b = np.searchsorted(self.ends_a, ends), np.searchsorted(self.ends_b, ends)
         self.span, self.pair = len(size_a) * len(size_b), self.a[at_a] * len(size_b) + self.b[at_b]
-        self.doc = np.repeat(np.arange(len(texts)), self.n_a)[at_a]
+        self.doc = np.repeat(np.arange(len(a)), self.n_a)[at_a]
         shared = (self.ends_a[at_a] == ends) & (self.ends_b[at_b] == ends)
         self.groups = self.per_text(shared)
         self.group_ends = ends[shared]
@@ -171,10 +170,25 @@ def load_tokenizers(byte_path: str | None = None, piece_path: str | None = None)
         return TokenizerPair(spec, f.read())
 
 
-def linked_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """(pair, documents) for a frame of texts: counts by part of the table, to be added up. pair is a * size of B + b."""
+def cut_documents(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """(id, a, b) for a frame (id, text): the ids of both tokenizers."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
+    def lists(ids):
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids).astype(np.int32))
+
+    def run(batches):
+        for batch in slices(batches):
+            cuts = [shared.value.cut(x) for x in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), *map(lists, zip(*cuts, strict=True))], ["id", "a", "b"])
+
+    return docs.mapInArrow(run, f"id {docs.dtypes[0][1]}, a array<int>, b array<int>")
+
+
+def linked_pairs(cuts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """(pair, documents) for a frame (a, b) of ids: counts by part of the table, to be added up. pair is a * size of B + b."""
+    shared = cuts.sparkSession.sparkContext.broadcast(tokenizers)
+
     def added(parts):
         pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
         return pairs, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
@@ -182,7 +196,7 @@ def linked_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     def run(batches):
         parts, size = [], 0
         for batch in slices(batches):
-            parts.append(Aligned(shared.value, batch.column(0).to_pylist()).documents())
+            parts.append(Aligned(shared.value, *batch.columns).documents())
             size += len(parts[-1][0])
             if size > _GATHERED:
                 parts = [added(parts)]
@@ -193,7 +207,7 @@ def linked_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         if parts:
             yield pa.record_batch(list(added(parts)), ["pair", "documents"])
 
-    return docs.mapInArrow(run, "pair long, documents long")
+    return cuts.mapInArrow(run, "pair long, documents long")
 
 
 def _summed(found: DataFrame, known, size: int) -> np.ndarray:
@@ -235,42 +249,43 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "d
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     context, size_b = docs.sparkSession.sparkContext, len(tokenizers.sizes[1])
-    found = stored(linked_pairs(docs.select("text"), tokenizers), "token-pairs")
+    cut = stored(cut_documents(docs, tokenizers), "token-ids")
+    found = stored(linked_pairs(cut.select("a", "b"), tokenizers), "token-pairs")
     pairs = stored(found.select("pair").distinct(), "different-pairs")
     cuts = max(1, -(-pairs.count() // PAIRS_AT_ONCE))
     in_slice = F.pmod(F.xxhash64(F.expr(f"pair div {size_b}")), F.lit(cuts))
     shared = context.broadcast(tokenizers)
     counted = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    rows = docs.select("id", "text", *[F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")])
+    rows = cut.select("id", "a", "b", *[F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")])
 
     def look_up(counts, last: bool):
         def run(batches):
             for batch in slices(batches):
-                texts, tokenizers, known = batch.column(1), shared.value, counts.value
-                aligned = Aligned(tokenizers, texts.to_pylist())
+                cuts, tokenizers, known = batch.columns[1:3], shared.value, counts.value
+                aligned = Aligned(tokenizers, *cuts)
                 numbers, there = known.numbers(aligned.pair)
                 numbers = numbers[there]
                 of_link = np.zeros((2, len(there)), np.int64)
                 of_link[:, there] = known.best[numbers], known.counts[numbers]
-                sums = [batch.column(i + 2).to_numpy() + aligned.per_text(of_link[i]) for i in (0, 1)]
+                sums = [batch.column(i + 3).to_numpy() + aligned.per_text(of_link[i]) for i in (0, 1)]
                 links = aligned.per_text(np.ones(len(there)))
-                groups = aligned.written(tokenizers.labels, *map(len, tokenizers.sizes)) if last else [None] * len(texts)
-                text = pa.nulls(len(texts), pa.string()) if last else texts
+                groups = aligned.written(tokenizers.labels, *map(len, tokenizers.sizes)) if last else [None] * batch.num_rows
+                ids = [pa.nulls(batch.num_rows, pa.list_(pa.int32()))] * 2 if last else cuts
                 numeric = [pa.array(x) for x in (aligned.n_a, aligned.n_b, aligned.groups, links, *sums)]
-                yield pa.record_batch([batch.column(0), text, *numeric, pa.array(groups, pa.string())], names)
+                yield pa.record_batch([batch.column(0), *ids, *numeric, pa.array(groups, pa.string())], names)
 
-        names = ["id", "text", *counted, "groups"]
+        names = ["id", "a", "b", *counted, "groups"]
         return run
 
-    kind = f"id {docs.dtypes[0][1]}, text string, {', '.join(f'{c} long' for c in counted)}, groups string"
+    kind = f"id {docs.dtypes[0][1]}, a array<int>, b array<int>, {', '.join(f'{c} long' for c in counted)}, groups string"
     for i in range(cuts):
         of_slice = pairs.where(in_slice == i).toArrow().column(0).to_numpy()
         counts = PairCounts(of_slice, size_b)
         counts.fill(_summed(found.where(in_slice == i), context.broadcast(counts), len(of_slice)))
         last = i == cuts - 1
-        rows = rows.select("id", "text", "n_best", "count_sum").mapInArrow(look_up(context.broadcast(counts), last), kind)
+        rows = rows.select("id", "a", "b", "n_best", "count_sum").mapInArrow(look_up(context.broadcast(counts), last), kind)
         rows = rows if last else stored(rows, "aligned")
-    return rows.drop("text").withColumnRenamed("id", id_col)
+    return rows.drop("a", "b").withColumnRenamed("id", id_col)
 
 
 def alignment_report(docs: DataFrame) -> DataFrame:

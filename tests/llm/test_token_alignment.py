@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -94,3 +95,14 @@ def test_perfect_hash_numbers_every_key_once():
         assert sorted(numbers.tolist()) == list(range(len(keys)))
     other = PerfectHash(keys).numbers(keys + 1)
     assert other.min() >= -1 and other.max() < len(keys)
+
+
+def test_texts_are_read_and_cut_once(spark, scratch):
+    def noted(batches):
+        tempfile.mkstemp(dir=scratch)
+        yield from batches
+
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string").coalesce(1)
+    read = docs.mapInArrow(noted, docs.schema)
+    assert token_alignment.align_documents(read, token_alignment.load_tokenizers()).count() == len(TEXTS)
+    assert len(os.listdir(scratch)) == 1
