@@ -33,6 +33,8 @@ PAIRS_AT_ONCE = 8_000_000
 CHUNK, ADDED_AT_ONCE = 1 << 16, 32
 #: Pairs that a task gathers before it passes their counts on.
 _GATHERED = 2_000_000
+#: Texts aligned at a time. Their links take some hundred bytes a token.
+_ALIGNED_AT_ONCE = 100
 #: White space of this length is more than the fast encoder's pattern search can take.
 _LONG_SPACE = re.compile(r"\s{50000}")
 
@@ -78,12 +80,6 @@ class TokenizerPair:
         a[list(strings)] = [len(s) for s in strings.values()]
         return a, np.array([len(p) for p in pieces])
 
-    @cached_property
-    def labels(self) -> list[str]:
-        """Texts for writing groups: ids of A, then of B, first inside their part of a group and then at its end."""
-        a, b = map(len, self.sizes)
-        return [f"{i}{end}" for ids, ends in ((a, ",|"), (b, ",;")) for end in ends for i in range(ids)]
-
     def cut(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of A and of B for a text behind a space; none if B does not give the text's own bytes."""
         none = np.zeros(0, np.int64)
@@ -100,13 +96,21 @@ class TokenizerPair:
         return a.astype(np.int64), np.array(b, np.int64)
 
 
+def written_ids(ids_a: int, ids_b: int) -> list[str]:
+    """Texts for writing groups: ids of A, then of B, first inside their part of a group and then at its end."""
+    return [f"{i}{end}" for ids, ends in ((ids_a, ",|"), (ids_b, ",;")) for end in ends for i in range(ids)]
+
+
 class Aligned:
-    """A batch of texts, given as their ids of A and of B, and linked; arrays run over all texts in order."""
+    """A batch of texts, given as their ids of A and of B, and linked; arrays run over all texts in order.
 
-    def __init__(self, tokenizers: TokenizerPair, a: pa.ListArray, b: pa.ListArray):
+    ``sizes`` are the bytes of every token of A and of B; the tokenizers themselves are not needed.
+    """
+
+    def __init__(self, sizes: tuple[np.ndarray, np.ndarray], a: pa.ListArray, b: pa.ListArray):
         self.n_a, self.n_b = (np.diff(x.offsets.to_numpy()).astype(np.int64) for x in (a, b))
         self.a, self.b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
-        size_a, size_b = tokenizers.sizes
+        size_a, size_b = sizes
         # Bytes are counted through the whole batch, and both tokenizers end at the end of each text.
         self.ends_a, self.ends_b = np.cumsum(size_a[self.a]), np.cumsum(size_b[self.b])
         ends = np.sort(np.concatenate([self.ends_a, self.ends_b]), kind="stable")  # merges two sorted runs
@@ -187,7 +191,7 @@ def cut_documents(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 def linked_pairs(cuts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """(pair, documents) for a frame (a, b) of ids: counts by part of the table, to be added up. pair is a * size of B + b."""
-    shared = cuts.sparkSession.sparkContext.broadcast(tokenizers)
+    sizes = cuts.sparkSession.sparkContext.broadcast(tokenizers.sizes)
 
     def added(parts):
         pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
@@ -195,8 +199,8 @@ def linked_pairs(cuts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
     def run(batches):
         parts, size = [], 0
-        for batch in slices(batches):
-            parts.append(Aligned(shared.value, *batch.columns).documents())
+        for batch in slices(batches, _ALIGNED_AT_ONCE):
+            parts.append(Aligned(sizes.value, *batch.columns).documents())
             size += len(parts[-1][0])
             if size > _GATHERED:
                 parts = [added(parts)]
@@ -248,28 +252,29 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "d
     time. Null ids are kept, and other columns are not read.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    context, size_b = docs.sparkSession.sparkContext, len(tokenizers.sizes[1])
+    context, (ids_a, ids_b) = docs.sparkSession.sparkContext, map(len, tokenizers.sizes)
     cut = stored(cut_documents(docs, tokenizers), "token-ids")
     found = stored(linked_pairs(cut.select("a", "b"), tokenizers), "token-pairs")
     pairs = stored(found.select("pair").distinct(), "different-pairs")
     cuts = max(1, -(-pairs.count() // PAIRS_AT_ONCE))
-    in_slice = F.pmod(F.xxhash64(F.expr(f"pair div {size_b}")), F.lit(cuts))
-    shared = context.broadcast(tokenizers)
+    in_slice = F.pmod(F.xxhash64(F.expr(f"pair div {ids_b}")), F.lit(cuts))
+    sizes = context.broadcast(tokenizers.sizes)
     counted = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     rows = cut.select("id", "a", "b", *[F.lit(0).cast("long").alias(c) for c in ("n_best", "count_sum")])
 
     def look_up(counts, last: bool):
         def run(batches):
-            for batch in slices(batches):
-                cuts, tokenizers, known = batch.columns[1:3], shared.value, counts.value
-                aligned = Aligned(tokenizers, *cuts)
+            labels = written_ids(ids_a, ids_b) if last else []
+            for batch in slices(batches, _ALIGNED_AT_ONCE):
+                cuts, known = batch.columns[1:3], counts.value
+                aligned = Aligned(sizes.value, *cuts)
                 numbers, there = known.numbers(aligned.pair)
                 numbers = numbers[there]
                 of_link = np.zeros((2, len(there)), np.int64)
                 of_link[:, there] = known.best[numbers], known.counts[numbers]
                 sums = [batch.column(i + 3).to_numpy() + aligned.per_text(of_link[i]) for i in (0, 1)]
                 links = aligned.per_text(np.ones(len(there)))
-                groups = aligned.written(tokenizers.labels, *map(len, tokenizers.sizes)) if last else [None] * batch.num_rows
+                groups = aligned.written(labels, ids_a, ids_b) if last else [None] * batch.num_rows
                 ids = [pa.nulls(batch.num_rows, pa.list_(pa.int32()))] * 2 if last else cuts
                 numeric = [pa.array(x) for x in (aligned.n_a, aligned.n_b, aligned.groups, links, *sums)]
                 yield pa.record_batch([batch.column(0), *ids, *numeric, pa.array(groups, pa.string())], names)
@@ -280,7 +285,7 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "d
     kind = f"id {docs.dtypes[0][1]}, a array<int>, b array<int>, {', '.join(f'{c} long' for c in counted)}, groups string"
     for i in range(cuts):
         of_slice = pairs.where(in_slice == i).toArrow().column(0).to_numpy()
-        counts = PairCounts(of_slice, size_b)
+        counts = PairCounts(of_slice, ids_b)
         counts.fill(_summed(found.where(in_slice == i), context.broadcast(counts), len(of_slice)))
         last = i == cuts - 1
         rows = rows.select("id", "a", "b", "n_best", "count_sum").mapInArrow(look_up(context.broadcast(counts), last), kind)
@@ -289,7 +294,10 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "d
 
 
 def alignment_report(docs: DataFrame) -> DataFrame:
-    """How each document's byte-level tokens and pieces correspond; groups as a digest, empty without tokens."""
+    """How each document's byte-level tokens and pieces correspond; groups as a digest, empty without tokens.
+
+    The rows are stored, so that the last pass over the ids works in short batches like the others.
+    """
     aligned = align_documents(docs, load_tokenizers())
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")

@@ -106,3 +106,14 @@ def test_texts_are_read_and_cut_once(spark, scratch):
     read = docs.mapInArrow(noted, docs.schema)
     assert token_alignment.align_documents(read, token_alignment.load_tokenizers()).count() == len(TEXTS)
     assert len(os.listdir(scratch)) == 1
+
+
+def test_only_the_first_step_loads_tokenizers_and_the_report_is_stored(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string")
+    sent, context = [], type(spark.sparkContext)
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    report = token_alignment.alignment_report(docs)
+    assert sum(isinstance(x, token_alignment.TokenizerPair) for x in sent) == 1
+    assert "MapInArrow" not in report._jdf.queryExecution().toString()
+    assert report.count() == len(TEXTS)
