@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pytest
 
+from fieldcensus.llm import ngram_join
+from fieldcensus.llm.bucket_links import component_ids
 from fieldcensus.llm.ngram_join import near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, id string, set_key string"
@@ -59,3 +61,20 @@ def test_linked_sets_share_a_signature():
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_many_near_copies_hand_on_few_links(spark, monkeypatch):
+    """Copies of one text, most of them so much edited that they link only with the few that are not."""
+    rng = random.Random(5)  # made-up words; with this seed the first hubs are much edited copies
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(240):
+        text = list(base)
+        for at in rng.sample(range(200), 1 if i % 6 == 0 else 6):
+            text[at] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    handed = []
+    monkeypatch.setattr(ngram_join, "component_ids", lambda r, links, c: handed.append(links.count()) or component_ids(r, links, c))
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    got = sorted(tuple(r) for r in near_duplicates(docs, 3, 80).collect())
+    assert got == brute(rows, 3, 80)
+    assert handed[0] < 2 * len(rows)
