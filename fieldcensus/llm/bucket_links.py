@@ -6,11 +6,10 @@ or even, fall in each slot. Two sets differ in at least as many shingles as thei
 differ in bits, which rules out most pairs inside the join that makes them. Then outlines
 are compared, sketches whose length grows with the set, and at last the shingles.
 
-In every bucket the others are compared with one member, the hub. Where that leaves several
-components, members outside the largest one are compared with another of its members, picked
-anew in each bucket. Only members that are still in different components after that meet
-each other, so a large group of near copies never lists all its pairs, even if many of them
-are too far from the first hub. What is handed on are links between whole components.
+In every bucket the others are compared with one member, the hub. Only members that are
+still in different components after that meet each other, so a large group of near copies
+never lists all its pairs. What is handed on are links between whole components, however
+many links of sets there are between two of them.
 """
 
 from __future__ import annotations
@@ -112,20 +111,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, p
     return stored(links, "linked")
 
 
-def _apart(members: DataFrame) -> DataFrame:
-    """Those of the members (bucket, set_key, label) whose bucket has more than one label."""
-    several = members.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("bucket")
-    return members.join(several, "bucket")
-
-
-def _second_hubs(members: DataFrame) -> DataFrame:
-    """(a, b): for each bucket a member a of its largest component, with every member b of the others."""
-    parts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min_by("set_key", F.xxhash64("bucket", "set_key")).alias("a"))
-    hubs = parts.groupBy("bucket").agg(F.max_by(F.struct("a", F.col("label").alias("of_a")), F.struct("n", "label")).alias("hub"))
-    met = members.join(hubs.select("bucket", "hub.*"), "bucket").where("label != of_a")
-    return met.select("a", F.col("set_key").alias("b"))
-
-
 def _between(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The different pairs (a, b) of components that links of sets connect; a set without label is its own."""
     for side in ("a", "b"):
@@ -144,27 +129,21 @@ def links_in_buckets(
     n, sketch and, if ``sets`` has it, signature of both.
     """
     about = sets.select("set_key", F.struct(*[c for c in sets.columns if c in ("n", "sketch", "signature")]).alias("about"))
+    first = members.select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
+    for side in ("a", "b"):
+        first = first.join(about.toDF(side, f"about_{side}"), side)
     about_a, about_b = F.col("about_a"), F.col("about_b")
     may_link = _may_link(about_a, about_b, percent)
     may_link = verify(about_a, about_b) & may_link if verify else may_link
+    links = _confirmed(first.where(may_link).select("a", "b"), sets, docs, width, percent)
 
-    def with_hubs(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(about.toDF(side, f"about_{side}"), side)
-        return _confirmed(pairs.where(may_link).select("a", "b"), sets, docs, width, percent)
-
-    labels = components(with_hubs(members.select(F.col("hub").alias("a"), F.col("set_key").alias("b")))).toDF("set_key", "label")
+    labels = components(links).toDF("set_key", "label")
     others = members.select("bucket", "set_key").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    others = stored(_apart(others), "apart")
-    joined = _between(with_hubs(_second_hubs(others)), labels)
-
-    merged = components(joined).toDF("label", "into")
-    others = others.join(merged, "label", "left").select("bucket", "set_key", F.coalesce("into", "label").alias("label"))
-    others = stored(_apart(others).join(about, "set_key"), "apart")
+    apart = others.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("bucket")
+    others = stored(others.join(apart, "bucket").join(about, "set_key"), "apart")
     a, b = (others.select("bucket", F.col("set_key").alias(x), F.col("label").alias(f"of_{x}"), F.col("about").alias(f"about_{x}")) for x in "ab")
     rest = a.join(b, "bucket").where("a < b and of_a != of_b").where(may_link).select("a", "b")
-    return labels.toDF("a", "b").union(joined).union(_between(_confirmed(rest, sets, docs, width, percent), labels))
+    return labels.toDF("a", "b").union(_between(_confirmed(rest, sets, docs, width, percent), labels))
 
 
 def component_ids(rows: DataFrame, links: DataFrame, id_col: str) -> DataFrame:
